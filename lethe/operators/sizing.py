@@ -36,4 +36,14 @@ def materialize(df: DataFrame) -> DataFrame:
     per-tenant periods): it cuts their lineage, so they are computed once,
     survive the loss of an executor and keep later plans small.
     """
-    return df.checkpoint(eager=True)
+    kept = df.persist()
+    try:
+        # Checkpointing an unpersisted plan would compute it a second time.
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
+def broadcast_when(df: DataFrame, small: bool) -> DataFrame:
+    """``broadcast(df)`` when its size is already known to be small."""
+    return F.broadcast(df) if small else df

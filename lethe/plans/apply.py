@@ -118,6 +118,6 @@ def rule_run(tables: dict, days: str | None, domains: str | None, excluded: str
     return report.withColumn("status", F.lit(status))
 
 
-def rules_table(tables: dict, as_of) -> DataFrame:
-    """Rules in force in the policy table, validated once."""
-    return checked_rules(tables["policy_tiers"], tables["v_domains"], as_of)[1]
+def rules_table(tables: dict, as_of):
+    """The policy table's rules, validated once."""
+    return checked_rules(tables["policy_tiers"], tables["v_domains"], as_of)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from lethe.functions.text import is_all_keyword, is_days, is_name_list, split_names, strip_ws
 from lethe.functions.time import as_instant, cutoff_column, max_period_days
 from lethe.operators.expiry import Retention
-from lethe.operators.sizing import broadcast_if_small, materialize
+from lethe.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small, broadcast_when, materialize
 
 STATUSES = (
     "ok", "missing_days", "invalid_days", "missing_domains", "invalid_domains",
@@ -52,23 +52,26 @@ def _name_lists(policies: DataFrame) -> DataFrame:
     return domains.unionByName(excluded)
 
 
-def unknown_tenants(policies: DataFrame, domains: DataFrame) -> DataFrame:
-    """For each valid name list, the first listed name no tenant row has.
+def _missing_names(policies: DataFrame, domains: DataFrame) -> DataFrame:
+    """``(rule_id, field, pos, name)`` for each listed name no tenant row has.
 
-    ``(rule_id, field, name, position)`` with a 1-based position. The tenant
-    table is scanned once, semi-joined against the few names rules mention.
+    The tenant table is scanned once, semi-joined against the few names the
+    rules mention (the optimizer broadcasts that side when its estimated
+    size allows).
     """
     listed = _name_lists(policies).select(
         "rule_id", "field", F.posexplode(split_names(F.col("value"))).alias("pos", "name")
     )
-    wanted = broadcast_if_small(listed.select("name").distinct())
-    existing = (
-        domains.select(F.col("domain_name").alias("name"))
-        .join(wanted, "name", "left_semi")
-        .distinct()
-    )
-    missing = listed.join(existing, "name", "left_anti")
-    return missing.groupBy("rule_id", "field").agg(
+    existing = domains.select(F.col("domain_name").alias("name")).join(listed.select("name"), "name", "left_semi")
+    return listed.join(existing, "name", "left_anti")
+
+
+def unknown_tenants(policies: DataFrame, domains: DataFrame) -> DataFrame:
+    """For each valid name list, the first listed name no tenant row has.
+
+    ``(rule_id, field, name, position)`` with a 1-based position.
+    """
+    return _missing_names(policies, domains).groupBy("rule_id", "field").agg(
         F.min_by("name", "pos").alias("name"),
         (F.min("pos") + 1).cast("int").alias("position"),
     )
@@ -90,10 +93,11 @@ def validate_policies(policies: DataFrame, domains: DataFrame, as_of=None) -> Da
     dom_list = is_name_list(dom_raw)
     exc_given = exc_raw.isNotNull()
 
-    unknown = unknown_tenants(policies, domains)
-    unknown_dom = unknown.where(F.col("field") == "domains").select("rule_id", F.col("name").alias("_u_dom"))
-    unknown_exc = unknown.where(F.col("field") == "excluded").select("rule_id", F.col("name").alias("_u_exc"))
-    p = policies.join(unknown_dom, "rule_id", "left").join(unknown_exc, "rule_id", "left")
+    first = lambda field: F.min(F.when(F.col("field") == field, F.struct("pos", "name")))["name"]
+    unknown = _missing_names(policies, domains).groupBy("rule_id").agg(
+        first("domains").alias("_u_dom"), first("excluded").alias("_u_exc")
+    )
+    p = policies.join(unknown, "rule_id", "left")
 
     status = (
         F.when(days_raw.isNull(), "missing_days")
@@ -131,19 +135,38 @@ def validate_policies(policies: DataFrame, domains: DataFrame, as_of=None) -> Da
     )
 
 
+class RuleSet:
+    """Validated rules, materialized once, with the facts every plan needs.
+
+    ``small`` tells whether everything derived from the rules alone (rules,
+    their listed names, ranks, exclusions) fits a broadcast: it is checked
+    once, as the number of rules plus the number of names they list.
+    """
+
+    def __init__(self, validated: DataFrame, limit: int = BROADCAST_ROW_LIMIT):
+        self.validated = materialize(validated)
+        self.in_force = rules_in_force(self.validated)
+        facts = self.in_force.agg(
+            F.count(F.lit(1)).alias("rules"),
+            F.sum(F.size("names")).alias("names"),
+            F.min("days").alias("min_days"),
+        ).first()
+        volume = int(facts["rules"]) + int(facts["names"] or 0)
+        self.small = volume <= limit
+        self.min_days = None if facts["min_days"] is None else int(facts["min_days"])
+
+
 def rules_in_force(validated: DataFrame) -> DataFrame:
     """Enabled rules whose status is ok: ``rule_id, days, mode, names``."""
     return validated.where(F.col("enabled") & (F.col("status") == "ok")).select("rule_id", "days", "mode", "names")
 
 
-def _include_pairs(rules: DataFrame, domains: DataFrame) -> DataFrame:
+def _include_pairs(rules: DataFrame, domains: DataFrame, small: bool) -> DataFrame:
     """Tenant rows named by include rules, one row per (rule, tenant row)."""
-    named = broadcast_if_small(
-        rules.where(F.col("mode") == "include").select(
-            "rule_id", "days", F.explode(F.array_distinct("names")).alias("domain_name")
-        )
+    named = rules.where(F.col("mode") == "include").select(
+        "rule_id", "days", F.explode(F.array_distinct("names")).alias("domain_name")
     )
-    return domains.join(named, "domain_name")
+    return domains.join(broadcast_when(named, small), "domain_name")
 
 
 def _broad_rules(rules: DataFrame) -> DataFrame:
@@ -180,15 +203,17 @@ def _first_gap(ranks):
     return F.coalesce(F.try_element_at(gaps, F.lit(1)), F.size(ranks) + 1)
 
 
-def tier_rows(rules: DataFrame, domains: DataFrame) -> DataFrame:
+def tier_rows(rules: RuleSet, domains: DataFrame) -> DataFrame:
     """The shortest period reaching each tenant row.
 
     ``(domain_uuid, domain_name, days, rule_id)`` per distinct tenant row
     reached by at least one rule; ``rule_id`` is the smallest id giving the
-    period. ``rules`` are rules in force.
+    period.
     """
+    small = rules.small
+    rules = rules.in_force
     tenants = domains.select("domain_uuid", "domain_name")
-    inc = _include_pairs(rules, tenants).select("domain_uuid", "domain_name", "days", "rule_id")
+    inc = _include_pairs(rules, tenants, small).select("domain_uuid", "domain_name", "days", "rule_id")
 
     broad = _broad_rules(rules)
     winners = (
@@ -199,10 +224,10 @@ def tier_rows(rules: DataFrame, domains: DataFrame) -> DataFrame:
     )
     ranked = (
         _tenant_keyed(tenants)
-        .join(broadcast_if_small(winners), ["_null", "_key"], "left")
+        .join(broadcast_when(winners, small), ["_null", "_key"], "left")
         .select("domain_uuid", "domain_name", F.coalesce("_rank", F.lit(1)).alias("rank"))
     )
-    wide = ranked.join(broadcast_if_small(broad.select("rank", "days", "rule_id")), "rank").drop("rank")
+    wide = ranked.join(broadcast_when(broad.select("rank", "days", "rule_id"), small), "rank").drop("rank")
 
     best = F.min(F.struct("days", "rule_id"))
     return (
@@ -213,7 +238,7 @@ def tier_rows(rules: DataFrame, domains: DataFrame) -> DataFrame:
     )
 
 
-def tiered_retention(rules: DataFrame, domains: DataFrame) -> DataFrame:
+def tiered_retention(rules: RuleSet, domains: DataFrame) -> DataFrame:
     """One period per tenant key: the shortest among rules reaching any of its rows."""
     best = F.min(F.struct("days", "rule_id"))
     return (
@@ -230,23 +255,22 @@ def min_period(rules: DataFrame) -> int | None:
     return None if row is None or row["d"] is None else int(row["d"])
 
 
-def retention_for_rules(rules: DataFrame, domains: DataFrame, as_of=None) -> Retention:
+def retention_for_rules(rules: RuleSet, domains: DataFrame, as_of=None) -> Retention:
     """The :class:`Retention` of all rules in force together.
 
     The per-row periods are materialized once: every fact table of the run
     joins against them.
     """
     rows = materialize(tier_rows(rules, domains))
-    return Retention(rows, as_instant(as_of), min_period(rules), materialized=True)
+    return Retention(rows, as_instant(as_of), rules.min_days)
 
 
-def checked_rules(policies: DataFrame, domains: DataFrame, as_of=None) -> tuple[DataFrame, DataFrame]:
-    """``(validated, in_force)`` for a policy table, validated once and materialized."""
-    validated = materialize(validate_policies(policies, domains, as_of))
-    return validated, rules_in_force(validated)
+def checked_rules(policies: DataFrame, domains: DataFrame, as_of=None) -> RuleSet:
+    """The policy table validated once, with its rules in force."""
+    return RuleSet(validate_policies(policies, domains, as_of))
 
 
-def rule_scope(rules: DataFrame, domains: DataFrame, as_of=None) -> DataFrame:
+def rule_scope(rules: RuleSet, domains: DataFrame, as_of=None) -> DataFrame:
     """Every (rule, tenant row) pair a rule in force reaches, with its cutoff.
 
     Broad rules reach every tenant row but those their lists exclude: each
@@ -255,7 +279,9 @@ def rule_scope(rules: DataFrame, domains: DataFrame, as_of=None) -> DataFrame:
     than the result holds.
     """
     as_of = as_instant(as_of)
-    inc = _include_pairs(rules, domains).select("rule_id", "domain_uuid", "domain_name", "days")
+    small = rules.small
+    rules = rules.in_force
+    inc = _include_pairs(rules, domains, small).select("rule_id", "domain_uuid", "domain_name", "days")
     broad = _broad_rules(rules).select("rank", "rule_id", "days", "mode")
     n_broad = broad.count()
     out = inc
@@ -264,18 +290,18 @@ def rule_scope(rules: DataFrame, domains: DataFrame, as_of=None) -> DataFrame:
             "rank", F.explode(F.sequence(F.lit(1), F.lit(n_broad)))
         )
         reached = (
-            expanded.join(broadcast_if_small(broad), "rank")
-            .join(broadcast_if_small(_exclusions(_broad_rules(rules))), ["_null", "_key", "rank"], "left_anti")
+            expanded.join(broadcast_when(broad, small), "rank")
+            .join(broadcast_when(_exclusions(_broad_rules(rules)), small), ["_null", "_key", "rank"], "left_anti")
             .select("rule_id", "domain_uuid", "domain_name", "days")
         )
         out = out.unionByName(reached)
     return out.withColumn("cutoff", cutoff_column(as_of, F.col("days")))
 
 
-def tier_overrides(rules: DataFrame, domains: DataFrame) -> DataFrame:
+def tier_overrides(rules: RuleSet, domains: DataFrame) -> DataFrame:
     """Tenant rows named by an include rule whose key keeps a shorter period
     under another rule, with the rule that wins."""
-    named = _include_pairs(rules, domains.select("domain_uuid", "domain_name")).select(
+    named = _include_pairs(rules.in_force, domains.select("domain_uuid", "domain_name"), rules.small).select(
         "rule_id", "domain_uuid", "domain_name", F.col("days").alias("named_days")
     )
     tiers = tiered_retention(rules, domains).select(

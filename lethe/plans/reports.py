@@ -344,7 +344,7 @@ def approx_age_quantiles(tables: dict, as_of=None, accuracy: int = 10_000) -> Da
     )
 
 
-def sequential_rule_runs(tables: dict, validated: DataFrame, rules: DataFrame, as_of=None,
+def sequential_rule_runs(tables: dict, rules, as_of=None,
                          voicemail_root: str = DEFAULT_VOICEMAIL_ROOT, log_dir: str = DEFAULT_LOG_DIR,
                          log_glob: str = DEFAULT_LOG_GLOB) -> DataFrame:
     """``(rule_id, status, target, expired)``: enabled rules run one after
@@ -355,6 +355,7 @@ def sequential_rule_runs(tables: dict, validated: DataFrame, rules: DataFrame, a
     the rows and rules that remove them. Invalid enabled rules report zeros.
     """
     as_of = as_instant(as_of)
+    validated = rules.validated
     pairs = rule_scope(rules, tables["v_domains"], as_of)
     intervals = broadcast_if_small(rule_intervals(pairs, as_of))
 
@@ -403,7 +404,7 @@ def sequential_rule_runs(tables: dict, validated: DataFrame, rules: DataFrame, a
     # Logs: a file goes with the first rule (in rule_id order) old enough
     # for it. Only rules shorter than every earlier one remove new files.
     ordered = Window.orderBy("rule_id").rowsBetween(Window.unboundedPreceding, -1)
-    log_rules = rules.select("rule_id", "days").withColumn("lo_days", F.min("days").over(ordered)).where(
+    log_rules = rules.in_force.select("rule_id", "days").withColumn("lo_days", F.min("days").over(ordered)).where(
         F.col("lo_days").isNull() | (F.col("days") < F.col("lo_days"))
     )
     logs = log_manifest(tables["file_inventory"], 0, as_of, log_dir, log_glob)

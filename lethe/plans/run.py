@@ -19,7 +19,7 @@ from lethe.functions.time import as_instant
 from lethe.operators.expiry import Retention, expired_rows, surviving_rows, with_expiry_flag
 from lethe.operators.files import DEFAULT_LOG_DIR, DEFAULT_LOG_GLOB, DEFAULT_VOICEMAIL_ROOT, log_manifest
 from lethe.plans import jobs
-from lethe.plans.policy import checked_rules, min_period, retention_for_rules
+from lethe.plans.policy import checked_rules, retention_for_rules
 from lethe.sources.tables import FACT_SPECS, FACTS
 
 FAMILIES = ("calls", "fax", "voicemail", "logs")
@@ -42,7 +42,8 @@ class RetentionRun:
         self.log_dir = log_dir
         self.log_glob = log_glob
         if retention is None:
-            self.validated, self.rules = checked_rules(tables["policy_tiers"], tables["v_domains"], self.as_of)
+            self.rules = checked_rules(tables["policy_tiers"], tables["v_domains"], self.as_of)
+            self.validated = self.rules.validated
             retention = retention_for_rules(self.rules, tables["v_domains"], self.as_of)
             log_days = retention.min_days
         self.retention = retention
@@ -149,4 +150,4 @@ def policy_run(tables: dict, as_of=None, **kw) -> RetentionRun:
 
 def smallest_period(tables: dict, as_of=None) -> int | None:
     """The smallest period among rules in force in the policy table."""
-    return min_period(checked_rules(tables["policy_tiers"], tables["v_domains"], as_of)[1])
+    return checked_rules(tables["policy_tiers"], tables["v_domains"], as_of).min_days

@@ -130,7 +130,7 @@ def voicemail_cleanup(spark, source):
 
 def logs_cleanup(spark, source):
     t = _tables(spark, source, "file_inventory", "policy_tiers", "v_domains")
-    days = policy.min_period(apply.rules_table(t, AS_OF))
+    days = apply.rules_table(t, AS_OF).min_days
     return apply.logs_cleanup(t["file_inventory"], days, AS_OF, sinks.fresh_dir(spark, "logs"),
                               folder=LOG_DIR, pattern=LOG_GLOB)
 
@@ -149,8 +149,8 @@ def rule_run(spark, source):
 
 def sequential_rule_runs(spark, source):
     t = _tables(spark, source)
-    validated, rules = policy.checked_rules(t["policy_tiers"], t["v_domains"], AS_OF)
-    return reports.sequential_rule_runs(t, validated, rules, AS_OF,
+    rules = policy.checked_rules(t["policy_tiers"], t["v_domains"], AS_OF)
+    return reports.sequential_rule_runs(t, rules, AS_OF,
                                         VOICEMAIL_ROOT, LOG_DIR, LOG_GLOB)
 
 
@@ -379,7 +379,7 @@ def late_expired_arrivals(spark, source):
 
 def stream_log_manifest(spark, source):
     t = _tables(spark, source, "policy_tiers", "v_domains")
-    days = policy.min_period(apply.rules_table(t, AS_OF))
+    days = apply.rules_table(t, AS_OF).min_days
     listing = streams.stream_table(spark, source, "file_inventory")
     return streams.run_log_manifest(listing, days, AS_OF, *_stream_dirs(spark, "log-manifest"))
 
