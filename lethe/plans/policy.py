@@ -311,6 +311,7 @@ def tier_overrides(rules: RuleSet, domains: DataFrame) -> DataFrame:
         named.join(tiers, "domain_uuid")
         .where(F.col("effective_days") < F.col("named_days"))
         .dropDuplicates(["rule_id", "domain_uuid", "domain_name"])
+        .select("rule_id", "domain_uuid", "domain_name", "named_days", "effective_days", "winning_rule_id")
     )
 
 

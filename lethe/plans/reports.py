@@ -271,7 +271,7 @@ def orphan_tenant_keys(tables: dict) -> DataFrame:
         .select(F.lit(spec.table).alias("table"), TENANT_KEY, "rows")
         for spec in FACT_SPECS
     ]
-    return union_all(parts).join(broadcast_if_small(known), TENANT_KEY, "left_anti")
+    return union_all(parts).join(broadcast_if_small(known), TENANT_KEY, "left_anti").select("table", TENANT_KEY, "rows")
 
 
 def daily_purge_schedule(run: RetentionRun, first_run: date = date(2025, 1, 1), runs: int = 31) -> DataFrame:
