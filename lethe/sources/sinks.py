@@ -85,8 +85,16 @@ def check_target(target: str, sources) -> None:
 
 
 def source_locations(df: DataFrame) -> list[str]:
-    """Files the DataFrame reads (and so a write must not touch)."""
-    return list(df.inputFiles())
+    """Locations a write must not touch: the files ``df`` reads and the
+    folders holding them (above any ``key=value`` partition folders)."""
+    out = set()
+    for f in df.inputFiles():
+        out.add(f)
+        folder = posixpath.dirname(f.rstrip("/"))
+        while "=" in posixpath.basename(folder):
+            folder = posixpath.dirname(folder)
+        out.add(folder)
+    return sorted(out)
 
 
 def apply_purge(survivors: DataFrame, target: str, sources=None) -> DataFrame:
