@@ -436,3 +436,27 @@ def sequential_rule_runs(tables: dict, rules, as_of=None,
         "rule_id", "status", "target",
         F.when(F.col("status") == "ok", F.coalesce(F.col("expired"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("expired"),
     )
+
+
+# Folders whose files are named by database rows.
+NAMED_FILE_ROOTS = ("/var/lib/freeswitch/recordings/", "/var/lib/freeswitch/storage/fax/")
+
+
+def unreferenced_files(tables: dict, roots=NAMED_FILE_ROOTS) -> DataFrame:
+    """``(host, dir, name, size_bytes, mtime)``: stored recording and fax files
+    that no row of any table names, on any host.
+
+    No retention run can ever free them, because only rows lead to files.
+    The named paths are de-duplicated map-side, then anti-joined with the
+    listing on the path.
+    """
+    named = union_all([
+        jobs.file_paths_of(tables[spec.table], spec).select("path") for spec in PATH_SPECS
+    ]).distinct()
+    under = F.lit(False)
+    for root in roots:
+        under = under | F.col("dir").startswith(root.rstrip("/") + "/") | (F.col("dir") == root.rstrip("/"))
+    listed = regular_files(tables["file_inventory"]).where(under).withColumn(
+        "path", join_path(F.col("dir"), F.col("name"))
+    )
+    return listed.join(named, "path", "left_anti").select("host", "dir", "name", "size_bytes", "mtime")

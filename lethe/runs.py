@@ -277,6 +277,11 @@ def approx_distinct_expired_paths(spark, source):
     return reports.approx_distinct_expired_paths(_policy_run(spark, source))
 
 
+def unreferenced_files(spark, source):
+    t = _tables(spark, source, "v_call_recordings", "v_xml_cdr", "v_fax_files", "file_inventory")
+    return reports.unreferenced_files(t)
+
+
 def approx_age_quantiles(spark, source):
     t = _tables(spark, source, *[s for s in FACTS])
     return reports.approx_age_quantiles(t, AS_OF)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from lethe import runs
 from lethe.operators.scope import tenant_scope
 from lethe.operators.expiry import Retention
-from lethe.plans import apply, reports
+from lethe.plans import apply, jobs, reports
 from lethe.plans.policy import checked_rules
 from lethe.plans.run import RetentionRun
-from lethe.sources.tables import FACT_SPECS, load_tables
+from lethe.sources.tables import FACT_SPECS, FACTS, load_tables
 from lethe.streaming import jobs as streams
 
 from conftest import data_dir
@@ -102,3 +102,35 @@ def test_stream_restart_neither_loses_nor_repeats(spark, tables, tmp_path):
         F.col("start_stamp") <= F.col("_k_cutoff")).groupBy("domain_uuid").count()
     assert {(r.domain_uuid, r.expired) for r in totals.collect()} == {(r.domain_uuid, r[1]) for r in expected.collect()}
     assert os.path.isdir(os.path.join(counts, "batch=0")) and os.path.isdir(os.path.join(counts, "batch=1"))
+
+
+def test_distinct_path_estimates_are_within_five_percent(spark, tables):
+    run = RetentionRun(tables, runs.AS_OF)
+    est = {r.domain_uuid: r.estimate for r in reports.approx_distinct_expired_paths(run).collect()}
+    parts = [jobs.file_paths_of(run.expired(t), FACTS[t]).select("domain_uuid", "path")
+             for t in ("v_call_recordings", "v_xml_cdr")]
+    exact = {r.domain_uuid: r.n for r in parts[0].unionByName(parts[1]).groupBy("domain_uuid")
+             .agg(F.countDistinct("path").alias("n")).collect()}
+    assert set(est) == set(exact)
+    for key, n in exact.items():
+        assert abs(est[key] - n) <= 0.05 * n, key
+
+
+def test_age_quantiles_meet_the_rank_error_bound(spark, tables):
+    got = {(r.target, r.domain_uuid): (r.p50_age_days, r.p95_age_days)
+           for r in reports.approx_age_quantiles(tables, runs.AS_OF).collect()}
+    ages = {}
+    for spec in FACT_SPECS:
+        t = F.col(spec.time_col)
+        age = ((F.lit(1735689600) - t) if spec.epoch else
+               (F.lit(1735689600 * 1_000_000) - F.unix_micros(t)) / F.lit(1_000_000)) / F.lit(86400.0)
+        for r in (tables[spec.table].where(t.isNotNull() & F.col("domain_uuid").isNotNull())
+                  .select("domain_uuid", age.alias("age")).collect()):
+            ages.setdefault((spec.table, r.domain_uuid), []).append(r.age)
+    assert set(got) == set(ages)
+    for key, values in ages.items():
+        n = len(values)
+        for q, v in zip((0.5, 0.95), got[key]):
+            below = sum(1 for a in values if a < v - 1e-9) / n
+            at_or_below = sum(1 for a in values if a <= v + 1e-9) / n
+            assert below <= q + 0.01 and at_or_below >= q - 0.01, (key, q)
