@@ -20,7 +20,6 @@ NAME = "[A-Za-z0-9.-]+"
 DAYS_RE = f"^{WS}*[0-9]+{WS}*\\z"
 NAME_LIST_RE = f"^{WS}*{NAME}({WS}*,{WS}*{NAME})*{WS}*\\z"
 ALL_KEYWORD_RE = f"^{WS}*all{WS}*\\z"
-NAME_RE = f"^{NAME}\\z"
 
 
 def strip_ws(value: Column) -> Column:
@@ -43,7 +42,3 @@ def is_name_list(value: Column) -> Column:
 
 def is_all_keyword(value: Column) -> Column:
     return value.rlike(ALL_KEYWORD_RE)
-
-
-def is_plain_name(value: Column) -> Column:
-    return value.rlike(NAME_RE)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from lethe.functions.text import is_all_keyword, is_days, is_name_list, split_names, strip_ws
 from lethe.functions.time import as_instant, cutoff_column, max_period_days
 from lethe.operators.expiry import Retention
-from lethe.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small, broadcast_when, materialize
+from lethe.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_when, materialize
 
 STATUSES = (
     "ok", "missing_days", "invalid_days", "missing_domains", "invalid_domains",
@@ -249,12 +249,6 @@ def tiered_retention(rules: RuleSet, domains: DataFrame) -> DataFrame:
     )
 
 
-def min_period(rules: DataFrame) -> int | None:
-    """The smallest period among rules in force, or None without rules."""
-    row = rules.agg(F.min("days").alias("d")).first()
-    return None if row is None or row["d"] is None else int(row["d"])
-
-
 def retention_for_rules(rules: RuleSet, domains: DataFrame, as_of=None) -> Retention:
     """The :class:`Retention` of all rules in force together.
 

@@ -142,12 +142,3 @@ def complete_report(found: DataFrame, targets) -> DataFrame:
         all_targets.join(found, "target", "left")
         .select("target", F.coalesce(F.col("expired"), F.lit(0)).cast("bigint").alias("expired"))
     )
-
-
-def policy_run(tables: dict, as_of=None, **kw) -> RetentionRun:
-    return RetentionRun(tables, as_of, **kw)
-
-
-def smallest_period(tables: dict, as_of=None) -> int | None:
-    """The smallest period among rules in force in the policy table."""
-    return checked_rules(tables["policy_tiers"], tables["v_domains"], as_of).min_days

@@ -25,7 +25,6 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lethe.functions.paths import join_path
 
 DEFAULT_ROOTS = ("/var/lib/freeswitch", "/var/log/freeswitch")
 
@@ -165,7 +164,3 @@ def removal_plan(manifest: DataFrame, files: DataFrame, roots=DEFAULT_ROOTS) ->
         "left_anti",
     ).select("family", F.lit(None).cast("string").alias("host"), "path", F.lit("missing").alias("status"))
     return refused.unionByName(hits).unionByName(misses).distinct()
-
-
-def listing_paths(files: DataFrame) -> DataFrame:
-    return files.select("host", join_path(F.col("dir"), F.col("name")).alias("path"))
