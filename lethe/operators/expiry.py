@@ -13,9 +13,11 @@ fact table is then split by one join against the per-key cutoffs:
 * survivors     - a left anti join on key *and* age, so NULL-time and
   orphan rows stay (``where(~expired)`` would lose them).
 
-The join side holds one row per tenant key and is broadcast when its size
-allows; the fact side also gets a literal bound from the smallest period so
-Parquet scans can prune row groups and partitions on the expired side.
+The join side holds one row per tenant key and is broadcast when a bounded
+count shows it is small. Otherwise it is checkpointed once and joined by
+shuffle, where adaptive execution splits a hot tenant's partition. The fact
+side also gets a literal bound from the smallest period so Parquet scans can
+prune row groups and partitions on the expired side.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from lethe.functions.time import (
     cutoff_epoch_literal,
     cutoff_literal,
 )
-from lethe.operators.sizing import broadcast_if_small
+from lethe.operators.sizing import broadcast_if_small, join_side
 from lethe.sources.tables import TENANT_KEY, FactSpec
 
 # Column names of the per-key join side; they never clash with fact columns.
@@ -83,7 +85,7 @@ class Retention:
                 cutoff_column(self.as_of, F.col(K_DAYS)).alias(K_CUTOFF),
                 cutoff_epoch_column(self.as_of, F.col(K_DAYS)).alias(K_EPOCH),
             )
-            self._keys = broadcast_if_small(per_key)
+            self._keys = join_side(per_key)
         return self._keys
 
     def tenant_rows(self) -> DataFrame:

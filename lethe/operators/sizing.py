@@ -20,12 +20,17 @@ BROADCAST_ROW_LIMIT = 500_000
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1.
+
+    A negative limit means never.
+    """
+    return limit >= 0 and df.limit(limit + 1).count() <= limit
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``limit`` rows, else ``df`` as is."""
+def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``limit`` rows (default
+    :data:`BROADCAST_ROW_LIMIT`), else ``df`` as is."""
+    limit = BROADCAST_ROW_LIMIT if limit is None else limit
     return F.broadcast(df) if row_count_at_most(df, limit) else df
 
 
@@ -47,3 +52,15 @@ def materialize(df: DataFrame) -> DataFrame:
 def broadcast_when(df: DataFrame, small: bool) -> DataFrame:
     """``broadcast(df)`` when its size is already known to be small."""
     return F.broadcast(df) if small else df
+
+
+def join_side(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """Prepare the small side of a join against a large, possibly skewed table.
+
+    Broadcast when a bounded count shows it is small. Otherwise checkpoint it:
+    it is computed once, and because the join then reads it straight from a
+    shuffle, adaptive execution can split the large side's skewed partitions
+    (a tenant holding a large share of the rows) into several tasks.
+    """
+    limit = BROADCAST_ROW_LIMIT if limit is None else limit
+    return F.broadcast(df) if row_count_at_most(df, limit) else materialize(df)

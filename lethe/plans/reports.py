@@ -36,7 +36,7 @@ from lethe.operators.files import (
     match_files,
     regular_files,
 )
-from lethe.operators.sizing import broadcast_if_small
+from lethe.operators.sizing import join_side
 from lethe.plans import jobs
 from lethe.plans.policy import rule_intervals, rule_scope
 from lethe.plans.run import FAMILIES, REPORT_TARGETS, RetentionRun, union_all
@@ -135,7 +135,7 @@ def unexpirable_rows(run: RetentionRun) -> DataFrame:
     ``unknown_tenant`` (no tenant row has the key), ``no_period`` (no rule
     reaches it), ``future_time`` (after ``as_of``).
     """
-    known = broadcast_if_small(
+    known = join_side(
         run.tables["v_domains"].select(F.col(TENANT_KEY).alias("_known")).distinct()
     )
     reached = run.retention.keys().select(F.col("_k_key").alias("_reached"))
@@ -168,7 +168,7 @@ def retention_what_if(tables: dict, periods=(0, 30, 60, 90, 180, 365, 730), as_o
     """
     as_of = as_instant(as_of)
     periods = sorted(set(int(p) for p in periods))
-    keys = broadcast_if_small(tables["v_domains"].select(F.col(TENANT_KEY).alias("_k")).distinct())
+    keys = join_side(tables["v_domains"].select(F.col(TENANT_KEY).alias("_k")).distinct())
     parts = []
     for spec in FACT_SPECS:
         t = _time_of(spec)
@@ -271,7 +271,7 @@ def orphan_tenant_keys(tables: dict) -> DataFrame:
         .select(F.lit(spec.table).alias("table"), TENANT_KEY, "rows")
         for spec in FACT_SPECS
     ]
-    return union_all(parts).join(broadcast_if_small(known), TENANT_KEY, "left_anti").select("table", TENANT_KEY, "rows")
+    return union_all(parts).join(join_side(known), TENANT_KEY, "left_anti").select("table", TENANT_KEY, "rows")
 
 
 def daily_purge_schedule(run: RetentionRun, first_run: date = date(2025, 1, 1), runs: int = 31) -> DataFrame:
@@ -357,7 +357,7 @@ def sequential_rule_runs(tables: dict, rules, as_of=None,
     as_of = as_instant(as_of)
     validated = rules.validated
     pairs = rule_scope(rules, tables["v_domains"], as_of)
-    intervals = broadcast_if_small(rule_intervals(pairs, as_of))
+    intervals = join_side(rule_intervals(pairs, as_of))
 
     def first_rule(spec: FactSpec) -> DataFrame:
         t = _time_of(spec)
