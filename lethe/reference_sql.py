@@ -3,8 +3,8 @@
 Each ``<query>.sql`` file beside a job's code states that job's result with
 its standard parameters, in SQL that DuckDB runs over the input tables
 registered as views under their names. Tests compare the Spark jobs with it.
-Jobs whose result is approximate or whose order of work matters more than
-its result (sequential runs, removal previews) have no file.
+Only jobs whose result is approximate (estimated counts and quantiles) have
+no file; their tests check the stated error bounds instead.
 
 Rule validation and tiers are long; files that need them write
 ``{{rule_tiers}}`` inside their ``WITH`` clause, and that placeholder is
