@@ -35,6 +35,7 @@ from lethe.functions.time import (
     cutoff_epoch_literal,
     cutoff_literal,
 )
+from lethe.operators import sizing
 from lethe.operators.sizing import broadcast_if_small, join_side
 from lethe.sources.tables import TENANT_KEY, FactSpec
 
@@ -54,6 +55,7 @@ class Retention:
     rows: DataFrame
     as_of: datetime
     min_days: int | None
+    rows_bound: int | None = None  # known upper bound on the number of rows
     _keys: DataFrame | None = field(default=None, repr=False)
 
     @classmethod
@@ -85,9 +87,17 @@ class Retention:
                 cutoff_column(self.as_of, F.col(K_DAYS)).alias(K_CUTOFF),
                 cutoff_epoch_column(self.as_of, F.col(K_DAYS)).alias(K_EPOCH),
             )
-            self._keys = join_side(per_key)
+            self._keys = self.join_side(per_key)
         return self._keys
 
+    def join_side(self, derived: DataFrame) -> DataFrame:
+        """Prepare a table derived from ``rows`` (no more rows than it) for a
+        join against a fact table: broadcast when ``rows_bound`` already shows
+        it is small, else decided by :func:`join_side`."""
+        if self.rows_bound is not None and self.rows_bound <= sizing.BROADCAST_ROW_LIMIT:
+            return F.broadcast(derived)
+        return join_side(derived)
+
     def tenant_rows(self) -> DataFrame:
         """Distinct in-scope ``(domain_uuid, domain_name)`` rows with the shortest
         period that reaches each of them."""

@@ -23,7 +23,6 @@ from lethe.functions.paths import mailbox_dir
 from lethe.operators.expiry import K_EPOCH, K_KEY, Retention, expired_rows, surviving_rows
 from lethe.operators.files import DEFAULT_VOICEMAIL_ROOT, file_paths, match_files, token_lengths
 from lethe.functions.time import cutoff_epoch_column
-from lethe.operators.sizing import join_side
 from lethe.sources.tables import CDR, FACTS, FAX_FILES, MESSAGES, RECORDINGS, FactSpec
 
 
@@ -106,7 +105,7 @@ def voicemail_patterns(tables: dict, retention: Retention, root: str = DEFAULT_V
     )
     messages = tables[MESSAGES.table].where(retention.bound(MESSAGES))
     hits = messages.join(
-        join_side(rows),
+        retention.join_side(rows),
         (F.col("domain_uuid") == F.col(K_KEY)) & (F.col("created_epoch") <= F.col(K_EPOCH)),
     ).select("voicemail_message_uuid", "voicemail_uuid", "domain_name")
     boxes = tables["v_voicemails"].where(F.col("voicemail_id").isNotNull()).select("voicemail_uuid", "voicemail_id")

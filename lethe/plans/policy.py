@@ -253,10 +253,11 @@ def retention_for_rules(rules: RuleSet, domains: DataFrame, as_of=None) -> Reten
     """The :class:`Retention` of all rules in force together.
 
     The per-row periods are materialized once: every fact table of the run
-    joins against them.
+    joins against them, and their row count bounds every table derived from
+    them, so no further size check is needed.
     """
     rows = materialize(tier_rows(rules, domains))
-    return Retention(rows, as_instant(as_of), rules.min_days)
+    return Retention(rows, as_instant(as_of), rules.min_days, rows_bound=rows.count())
 
 
 def checked_rules(policies: DataFrame, domains: DataFrame, as_of=None) -> RuleSet:
