@@ -357,7 +357,7 @@ def sequential_rule_runs(tables: dict, rules, as_of=None,
     as_of = as_instant(as_of)
     validated = rules.validated
     pairs = rule_scope(rules, tables["v_domains"], as_of)
-    intervals = join_side(rule_intervals(pairs, as_of))
+    intervals = join_side(rule_intervals(pairs, as_of).withColumnRenamed(TENANT_KEY, "_i_key"))
 
     def first_rule(spec: FactSpec) -> DataFrame:
         t = _time_of(spec)
@@ -370,8 +370,7 @@ def sequential_rule_runs(tables: dict, rules, as_of=None,
         cond = (
             (F.col(spec.tenant_col) == F.col("_i_key")) & (t <= hi) & (F.col("lo_days").isNull() | (t > lo))
         )
-        ints = intervals.withColumnRenamed(TENANT_KEY, "_i_key")
-        return tables[spec.table].join(ints, cond).drop("_i_key", "days", "lo_days")
+        return tables[spec.table].join(intervals, cond).drop("_i_key", "days", "lo_days")
 
     counts = []
     for spec in FACT_SPECS:
