@@ -33,6 +33,7 @@ from lethe.operators.files import (
     DEFAULT_LOG_GLOB,
     DEFAULT_VOICEMAIL_ROOT,
     log_manifest,
+    mailbox_dirs,
     match_files,
     regular_files,
 )
@@ -459,3 +460,23 @@ def unreferenced_files(tables: dict, roots=NAMED_FILE_ROOTS) -> DataFrame:
         "path", join_path(F.col("dir"), F.col("name"))
     )
     return listed.join(named, "path", "left_anti").select("host", "dir", "name", "size_bytes", "mtime")
+
+
+def stale_mailbox_files(tables: dict, root: str = DEFAULT_VOICEMAIL_ROOT) -> DataFrame:
+    """``(host, dir, name, size_bytes, mtime)``: listed regular files directly in
+    a mailbox folder (``root/<tenant>/<number>``) that belongs to no current
+    mailbox of any tenant row.
+
+    Message-driven cleanup only reaches folders of existing mailboxes, so
+    these files (deleted mailboxes, renamed tenants) are never removed by it.
+    """
+    base = root.rstrip("/") + "/"
+    in_mailbox = F.col("dir").startswith(base) & (
+        F.size(F.split(F.substring(F.col("dir"), len(base) + 1, 1 << 30), "/")) == 2
+    ) & ~F.col("dir").endswith("/") & ~F.col("dir").contains("//")
+    current = mailbox_dirs(tables["v_voicemails"], tables["v_domains"], root).where(F.col("dir").isNotNull())
+    return (
+        regular_files(tables["file_inventory"]).where(in_mailbox)
+        .join(join_side(current.select("dir").distinct()), "dir", "left_anti")
+        .select("host", "dir", "name", "size_bytes", "mtime")
+    )

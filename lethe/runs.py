@@ -282,6 +282,11 @@ def unreferenced_files(spark, source):
     return reports.unreferenced_files(t)
 
 
+def stale_mailbox_files(spark, source):
+    t = _tables(spark, source, "v_voicemails", "v_domains", "file_inventory")
+    return reports.stale_mailbox_files(t, VOICEMAIL_ROOT)
+
+
 def approx_age_quantiles(spark, source):
     t = _tables(spark, source, *[s for s in FACTS])
     return reports.approx_age_quantiles(t, AS_OF)
