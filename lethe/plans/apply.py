@@ -32,30 +32,33 @@ def _at(out_dir: str, name: str) -> str:
     return posixpath.join(out_dir.rstrip("/"), name)
 
 
-def write_survivors(run: RetentionRun, table: str, out_dir: str) -> dict:
+def write_survivors(run: RetentionRun, table: str, out_dir: str, resume: bool = False) -> dict:
     """Write one table's survivors and return its row balance.
 
     The balance is checked against the written table read back; a table
-    whose balance does not hold raises :class:`BalanceError`.
+    whose balance does not hold raises :class:`BalanceError`. With ``resume``,
+    a table an earlier attempt committed is kept (and checked the same way).
     """
     counts = run.flagged(table).agg(
         F.count(F.lit(1)).alias("rows_in"), F.sum(F.col("expired").cast("long")).alias("expired")
     ).first()
     rows_in, expired = int(counts["rows_in"]), int(counts["expired"] or 0)
-    written = apply_purge(run.survivors(table), _at(out_dir, table))
+    written = apply_purge(run.survivors(table), _at(out_dir, table), resume=resume)
     kept = written.count()
     if rows_in != expired + kept:
         raise BalanceError(f"{table}: {rows_in} rows in, {expired} expired, {kept} written")
     return {"target": table, "rows_in": rows_in, "expired": expired, "kept": kept}
 
 
-def apply_run(run: RetentionRun, out_dir: str) -> DataFrame:
+def apply_run(run: RetentionRun, out_dir: str, resume: bool = False) -> DataFrame:
     """Persist the manifest, then write all five survivor tables.
 
-    Returns ``(target, rows_in, expired, kept)`` per table.
+    Returns ``(target, rows_in, expired, kept)`` per table. After a stop,
+    calling it again with ``resume=True`` and the same ``out_dir`` keeps the
+    manifest and the tables already committed and writes the rest.
     """
-    write_manifest(run.file_manifest(), _at(out_dir, "manifest"))
-    balance = [write_survivors(run, spec.table, out_dir) for spec in FACT_SPECS]
+    write_manifest(run.file_manifest(), _at(out_dir, "manifest"), resume=resume)
+    balance = [write_survivors(run, spec.table, out_dir, resume=resume) for spec in FACT_SPECS]
     spark = run.tables["v_domains"].sparkSession
     return spark.createDataFrame(balance, "target string, rows_in bigint, expired bigint, kept bigint")
 

@@ -7,6 +7,9 @@ Order of application, so that a stop at any point can resume:
    its input, checking the row balance;
 3. hand the manifest to the file remover.
 
+A restart with ``resume=True`` keeps every output an earlier attempt
+committed (the manifest first of all) and writes only what is missing.
+
 This library never removes a file named by the data. :func:`removal_plan`
 checks each manifest entry against the storage listing and says what the
 remover would do (``would_delete``, ``missing`` or ``refused``); the remover
@@ -22,6 +25,7 @@ import posixpath
 import uuid
 from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,23 +100,42 @@ def source_locations(df: DataFrame) -> list[str]:
     return sorted(out)
 
 
-def apply_purge(survivors: DataFrame, target: str, sources=None) -> DataFrame:
+def apply_purge(survivors: DataFrame, target: str, sources=None, resume: bool = False) -> DataFrame:
     """Write ``survivors`` as a complete new table at ``target`` and read it back.
 
     ``sources`` defaults to the files ``survivors`` reads; a target equal to,
     inside or containing any of them is refused before anything is written.
-    An existing target is never overwritten.
+    An existing target is never overwritten; with ``resume``, a target
+    already committed by an earlier, stopped attempt is kept and read back.
     """
     sources = source_locations(survivors) if sources is None else list(sources)
     check_target(target, sources)
-    survivors.write.mode("errorifexists").parquet(target)
-    return survivors.sparkSession.read.parquet(target)
+    spark = survivors.sparkSession
+    if not (resume and committed(spark, target)):
+        survivors.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
 
+def committed(spark: SparkSession, location: str) -> bool:
+    """True when a table at ``location`` was written completely (its commit
+    marker ``_SUCCESS`` exists)."""
+    try:
+        spark.read.text(posixpath.join(location.rstrip("/"), "_SUCCESS")).count()
+        return True
+    except AnalysisException:
+        return False
 
-def write_manifest(manifest: DataFrame, target: str) -> DataFrame:
-    """Persist a file manifest and return it read back from storage."""
-    manifest.write.mode("errorifexists").parquet(target)
-    return manifest.sparkSession.read.parquet(target)
+
+def write_manifest(manifest: DataFrame, target: str, resume: bool = False) -> DataFrame:
+    """Persist a file manifest and return it read back from storage.
+
+    With ``resume``, a manifest already committed at ``target`` by an earlier,
+    stopped attempt is read back instead of computed again.
+    """
+    spark = manifest.sparkSession
+    if not (resume and committed(spark, target)):
+        manifest.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def removal_plan(manifest: DataFrame, files: DataFrame, roots=DEFAULT_ROOTS) -> DataFrame:

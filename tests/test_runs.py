@@ -14,6 +14,7 @@ from lethe.operators.expiry import Retention
 from lethe.plans import apply, jobs, reports
 from lethe.plans.policy import checked_rules
 from lethe.plans.run import RetentionRun
+from lethe.sources import sinks
 from lethe.sources.tables import FACT_SPECS, FACTS, load_tables
 from lethe.streaming import jobs as streams
 
@@ -134,3 +135,19 @@ def test_age_quantiles_meet_the_rank_error_bound(spark, tables):
             below = sum(1 for a in values if a < v - 1e-9) / n
             at_or_below = sum(1 for a in values if a <= v + 1e-9) / n
             assert below <= q + 0.01 and at_or_below >= q - 0.01, (key, q)
+
+
+def test_apply_resumes_after_a_stop(spark, tables, tmp_path):
+    out = str(tmp_path / "out")
+    run = RetentionRun(tables, runs.AS_OF)
+    # A first attempt stops after the manifest and two tables.
+    sinks.write_manifest(run.file_manifest(), f"{out}/manifest")
+    apply.write_survivors(run, "v_call_recordings", out)
+    apply.write_survivors(run, "v_xml_cdr", out)
+    with pytest.raises(Exception):
+        apply.apply_run(run, out)
+    resumed = {r.target: (r.rows_in, r.expired, r.kept) for r in apply.apply_run(run, out, resume=True).collect()}
+    fresh = {r.target: (r.rows_in, r.expired, r.kept)
+             for r in apply.apply_run(run, str(tmp_path / "fresh")).collect()}
+    assert resumed == fresh
+    assert spark.read.parquet(f"{out}/manifest").count() == spark.read.parquet(f"{tmp_path}/fresh/manifest").count()
