@@ -35,13 +35,19 @@ def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small derived table to the shared checkpoint folder and read it back.
+    """Write a derived table to the shared checkpoint folder and read it back.
 
     Used for tables every branch of a run joins against (validated rules,
-    per-tenant periods): it cuts their lineage, so they are computed once,
-    survive the loss of an executor and keep later plans small.
+    per-tenant periods) and for join sides too large to broadcast: it cuts
+    their lineage, so they are computed once, survive the loss of an
+    executor, keep later plans small and reach their joins as plain scans.
+    Without a checkpoint folder the table is persisted eagerly instead
+    (recomputed from its lineage if a cached block is lost).
     """
     kept = df.persist()
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        kept.count()
+        return kept
     try:
         # Checkpointing an unpersisted plan would compute it a second time.
         return kept.checkpoint(eager=True)
