@@ -14,6 +14,7 @@ Outputs go under ``out_dir``, a fresh folder in the shared scratch space.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +59,10 @@ def apply_run(run: RetentionRun, out_dir: str, resume: bool = False) -> DataFram
     manifest and the tables already committed and writes the rest.
     """
     write_manifest(run.file_manifest(), _at(out_dir, "manifest"), resume=resume)
-    balance = [write_survivors(run, spec.table, out_dir, resume=resume) for spec in FACT_SPECS]
+    # The manifest is safe; the five tables are independent, so their writes
+    # are submitted together and Spark runs them side by side.
+    with ThreadPoolExecutor(max_workers=len(FACT_SPECS)) as pool:
+        balance = list(pool.map(lambda spec: write_survivors(run, spec.table, out_dir, resume=resume), FACT_SPECS))
     spark = run.tables["v_domains"].sparkSession
     return spark.createDataFrame(balance, "target string, rows_in bigint, expired bigint, kept bigint")
 

@@ -13,6 +13,7 @@ without a zone (``timestamp_ntz``) are read as UTC instants.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,8 +137,15 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, source: str, names=TABLE_NAMES) -> dict[str, DataFrame]:
-    """Read the retention inputs (lazily); a schema problem fails at once."""
-    return {name: read_table(spark, source, name) for name in names}
+    """Read the retention inputs (lazily); a schema problem fails at once.
+
+    Reading a Parquet schema is a small Spark job per table; the tables are
+    opened from a thread pool so those jobs run side by side.
+    """
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=max(1, min(len(names), 8))) as pool:
+        frames = list(pool.map(lambda name: read_table(spark, source, name), names))
+    return dict(zip(names, frames))
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
