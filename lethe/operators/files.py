@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from lethe.functions.paths import glob_match, join_path, mailbox_dir, substrings_of_lengths
 from lethe.functions.time import as_instant, cutoff_literal
-from lethe.operators.sizing import broadcast_if_small
+from lethe.operators.sizing import broadcast_if_small, join_side
 
-LISTING_COLUMNS = ["host", "dir", "name", "is_file", "is_link", "size_bytes", "mtime"]
 
 DEFAULT_VOICEMAIL_ROOT = "/var/lib/freeswitch/storage/voicemail/default/"
 DEFAULT_LOG_DIR = "/var/log/freeswitch"
@@ -102,7 +101,7 @@ def match_files(patterns: DataFrame, files: DataFrame, lengths: list[int] | None
     if not lengths:
         return pats.select("dir", "token", F.lit(None).cast("string").alias("host"),
                            F.lit(None).cast("string").alias("name")).where(F.lit(False))
-    folders = pats.select("dir").distinct()
+    folders = join_side(pats.select("dir").distinct())
     candidates = (
         regular_files(files)
         .where(~F.col("name").startswith("."))

@@ -197,7 +197,7 @@ def voicemail_unmatched_messages(tables: dict, retention: Retention, root: str)
     msgs = jobs.expired(tables, spec, retention).select("voicemail_message_uuid", "voicemail_uuid", TENANT_KEY)
     boxes = tables["v_voicemails"].select("voicemail_uuid", F.lit(True).alias("_box"),
                                           F.col("voicemail_id").isNotNull().alias("_numbered"))
-    named = (
+    named = retention.join_side(
         retention.tenant_rows().groupBy(F.col(TENANT_KEY).alias("_nk"))
         .agg(F.max(F.col("domain_name").isNotNull()).alias("_named"))
     )
@@ -385,7 +385,7 @@ def sequential_rule_runs(tables: dict, rules, as_of=None,
     # Voicemail: each message's first rule gives the folders (that rule's
     # tenant rows); a file goes with the first rule whose patterns match it.
     msgs = first_rule(FACTS["v_voicemail_messages"]).select("voicemail_message_uuid", "voicemail_uuid", TENANT_KEY, "rule_id")
-    rows = pairs.select("rule_id", TENANT_KEY, "domain_name").distinct()
+    rows = join_side(pairs.select("rule_id", TENANT_KEY, "domain_name").distinct())
     boxes = tables["v_voicemails"].where(F.col("voicemail_id").isNotNull()).select("voicemail_uuid", "voicemail_id")
     pats = (
         msgs.join(rows, ["rule_id", TENANT_KEY]).join(boxes, "voicemail_uuid")
