@@ -151,3 +151,15 @@ def test_apply_resumes_after_a_stop(spark, tables, tmp_path):
              for r in apply.apply_run(run, str(tmp_path / "fresh")).collect()}
     assert resumed == fresh
     assert spark.read.parquet(f"{out}/manifest").count() == spark.read.parquet(f"{tmp_path}/fresh/manifest").count()
+
+
+def test_rule_order_does_not_change_what_is_removed(spark, tables):
+    combined = report(RetentionRun(tables, runs.AS_OF).report())
+    reordered = dict(tables)
+    reordered["policy_tiers"] = tables["policy_tiers"].withColumn("rule_id", F.lit(1000) - F.col("rule_id"))
+    assert report(RetentionRun(reordered, runs.AS_OF).report()) == combined
+    rules = checked_rules(reordered["policy_tiers"], reordered["v_domains"], runs.AS_OF)
+    seq = reports.sequential_rule_runs(reordered, rules, runs.AS_OF)
+    sums = {r.target: r.total for r in seq.groupBy("target").agg(F.sum("expired").alias("total")).collect()}
+    for table in TABLES:
+        assert sums[table] == combined[table], table
