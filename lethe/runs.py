@@ -5,7 +5,8 @@ the inputs as ``<table>.parquet``, and returns the job's result DataFrame.
 The standard parameters are those of the daily job: the snapshot instant
 2025-01-01 00:00 UTC, 90 days, and every tenant but the four that keep data
 longer under their own rules. Jobs that write put their output in a fresh
-folder under ``spark.checkpoint.dir``.
+folder under ``spark.checkpoint.dir``. Each job sets the session time zone to
+UTC, so instants and UTC days print as they are stored.
 """
 
 from __future__ import annotations
