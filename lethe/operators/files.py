@@ -63,16 +63,17 @@ def files_older_than(files: DataFrame, days: int, as_of=None) -> DataFrame:
 
 
 def log_manifest(files: DataFrame, days: int | None, as_of=None, folder: str = DEFAULT_LOG_DIR,
-                 pattern: str = DEFAULT_LOG_GLOB) -> DataFrame:
+                 pattern: str = DEFAULT_LOG_GLOB, distinct: bool = True) -> DataFrame:
     """Rotated logs old enough to remove, on every host; no tenant scope.
 
-    ``days=None`` (no rule in force) selects nothing.
+    ``days=None`` (no rule in force) selects nothing. ``distinct=False``
+    leaves de-duplication to a caller that de-duplicates anyway.
     """
     cols = ["host", "dir", "name", "size_bytes", "mtime"]
     if days is None:
         return files.select(*cols).where(F.lit(False))
-    old = files_older_than(files_named(files, folder, pattern), days, as_of)
-    return old.select(*cols).dropDuplicates(["host", "dir", "name"])
+    old = files_older_than(files_named(files, folder, pattern), days, as_of).select(*cols)
+    return old.dropDuplicates(["host", "dir", "name"]) if distinct else old
 
 
 def token_lengths(tokens: DataFrame, column: str = "token") -> list[int]:

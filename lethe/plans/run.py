@@ -83,17 +83,21 @@ class RetentionRun:
         """``(family, host, path)``: every file the run removes, once per family.
 
         Calls and fax entries are paths named by rows (no host); voicemail and
-        log entries are listed files with their host.
+        log entries are listed files with their host. The families are
+        de-duplicated together, once, after a map-side partial de-duplication.
         """
         null_host = F.lit(None).cast("string").alias("host")
         listed = lambda df, fam: df.select(F.lit(fam).alias("family"), "host",
                                            join_path(F.col("dir"), F.col("name")).alias("path"))
-        return union_all([
-            self.calls_paths().select(F.lit("calls").alias("family"), null_host, "path"),
-            self.fax_paths().select(F.lit("fax").alias("family"), null_host, "path"),
-            listed(self.voicemail_files(), "voicemail"),
-            listed(self.log_files(), "logs"),
-        ]).distinct()
+        named = [
+            jobs.expired_paths(self.tables, FACTS[table], self.retention)
+            .select(F.lit(FACTS[table].family).alias("family"), null_host, "path")
+            for table in ("v_call_recordings", "v_xml_cdr", "v_fax_files")
+        ]
+        matches = jobs.voicemail_matches(self.tables, self.retention, self.voicemail_root)
+        logs = log_manifest(self.tables["file_inventory"], self.log_days, self.as_of, self.log_dir,
+                            self.log_glob, distinct=False)
+        return union_all(named + [listed(matches, "voicemail"), listed(logs, "logs")]).distinct()
 
     # Report ---------------------------------------------------------------
 
