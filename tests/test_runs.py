@@ -163,3 +163,22 @@ def test_rule_order_does_not_change_what_is_removed(spark, tables):
     sums = {r.target: r.total for r in seq.groupBy("target").agg(F.sum("expired").alias("total")).collect()}
     for table in TABLES:
         assert sums[table] == combined[table], table
+
+
+def test_message_survivor_stream_restart_keeps_each_row_once(spark, tables, tmp_path):
+    msgs = tables["v_voicemail_messages"]
+    incoming = tmp_path / "incoming" / "v_voicemail_messages.parquet"
+    first, second = msgs.randomSplit([0.6, 0.4], seed=5)
+    first.write.parquet(str(incoming / "part1"))
+    retention = Retention.for_scope(tenant_scope(tables["v_domains"], "exclude", runs.LONG_TIER_TENANTS), 90, runs.AS_OF)
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+
+    def stream():
+        return spark.readStream.schema(msgs.schema).option("recursiveFileLookup", "true").parquet(str(incoming))
+
+    streams.run_purge_messages(stream(), retention, sink, checkpoint)
+    second.write.parquet(str(incoming / "part2"))
+    streams.run_purge_messages(stream(), retention, sink, checkpoint)
+    got = sorted(r.voicemail_message_uuid for r in spark.read.parquet(sink).collect())
+    want = sorted(r.voicemail_message_uuid for r in runs.purge_voicemail_messages(spark, data_dir("sf0.001")).collect())
+    assert got == want
