@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lethe.sources.sinks import fresh_dir
+
 # Rows above which a join side is not broadcast. A tenant key with its
 # period and cutoffs is well under 200 bytes, so the limit keeps a broadcast
 # relation in the tens of megabytes.
@@ -35,24 +37,25 @@ def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a derived table to the shared checkpoint folder and read it back.
+    """Write a derived table into the shared checkpoint folder and read it back.
 
     Used for tables every branch of a run joins against (validated rules,
-    per-tenant periods) and for join sides too large to broadcast: it cuts
-    their lineage, so they are computed once, survive the loss of an
+    per-tenant periods) and for join sides too large to broadcast. The write
+    cuts their lineage, so they are computed once, survive the loss of an
     executor, keep later plans small and reach their joins as plain scans.
-    Without a checkpoint folder the table is persisted eagerly instead
-    (recomputed from its lineage if a cached block is lost).
+    It goes through adaptive execution, so a small table is written as a few
+    files rather than one per shuffle partition, and its file size informs
+    later join planning. Without a checkpoint folder the table is persisted
+    eagerly instead (recomputed from its lineage if a cached block is lost).
     """
-    kept = df.persist()
-    if not df.sparkSession.sparkContext.getCheckpointDir():
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        kept = df.persist()
         kept.count()
         return kept
-    try:
-        # Checkpointing an unpersisted plan would compute it a second time.
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    location = fresh_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
 
 
 def broadcast_when(df: DataFrame, small: bool) -> DataFrame:
