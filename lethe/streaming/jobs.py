@@ -40,7 +40,9 @@ def stream_table(spark: SparkSession, source: str, name: str, files_per_trigger:
     reader = spark.readStream.schema(declared_schema(name))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isfile(path):
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if os.path.isfile(local):
+        # A table stored as one file: stream its folder, filtered to that file.
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return conform(reader.parquet(path), name)
