@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lethe.llm import byte_bpe, quality, secrets, token_files, warc
+from lethe.llm import byte_bpe, decontaminate, pii, quality, secrets, token_files, warc
 from lethe.sources.sinks import fresh_dir
 
 
@@ -84,3 +84,14 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_files(files, docs).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and the share of it they hold."""
+    return decontaminate.find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and revealing terms of every document."""
+    found = pii.find_personal_data(_table(spark, folder, "documents"))
+    return _spans_summary(found, list(pii.KINDS), 4)
