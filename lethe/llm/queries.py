@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lethe.llm import byte_bpe, decontaminate, pii, quality, secrets, token_files, warc
+from lethe.llm import byte_bpe, decontaminate, jaccard, pii, quality, secrets, substrings, token_files, warc
 from lethe.sources.sinks import fresh_dir
 
 
@@ -95,3 +95,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data and revealing terms of every document."""
     found = pii.find_personal_data(_table(spark, folder, "documents"))
     return _spans_summary(found, list(pii.KINDS), 4)
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the long passages that an earlier document has."""
+    cut = substrings.remove_repeats(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates."""
+    return jaccard.link_documents(_table(spark, folder, "documents"))
