@@ -1,2 +1,72 @@
-STAGES=[]
-def run(spark, sf_dir): pass
+"""From raw documents to token ids, in five stages.
+
+Each stage works on all that the one before it kept, and its output is written
+before the next one starts, so a lost executor costs at most a part of one stage.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lethe.llm import byte_bpe, decontaminate, jaccard, pii, quality
+from lethe.llm.frames import spare_name
+from lethe.operators.sizing import broadcast_if_small, materialize
+
+
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in ``ids``; rows without one stay."""
+    return docs.join(broadcast_if_small(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+
+
+def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that a model learnt from ``labels`` scores at least 0.5."""
+    model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return docs.where(model.score(F.col("text")) >= 0.5)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The document with the smallest id of each group of near duplicates."""
+    return _without(docs, materialize(jaccard.link_documents(docs).where("component_id < doc_id")))
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no item of ``benchmark``."""
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _without(docs, materialize(decontaminate.find_benchmark_items(docs, items)))
+
+
+def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Every document, with personal data and the terms that reveal it generalised."""
+    found = pii.find_personal_data(docs).where(F.size("spans") > 0).distinct()
+    own_id, own_hash, spans = (spare_name(docs, name) for name in ("found_id", "found_hash", "spans"))
+    found = broadcast_if_small(materialize(found.toDF(own_id, own_hash, spans)))
+    same = F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.xxhash64("text") == F.col(own_hash))
+    clean = docs.join(found, same, "left").withColumn("text", pii.redact(F.col("text"), F.col(spans)))
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(*docs.columns)
+
+
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of every document."""
+    return byte_bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+STAGES = [
+    ("quality", keep_good_text),
+    ("near duplicates", keep_one_of_each_group),
+    ("benchmark leaks", drop_benchmark_leaks),
+    ("personal data", redact_personal_data),
+    ("token ids", encode),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over ``documents`` in ``sf_dir``."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for _, stage in STAGES:
+        docs = materialize(stage(spark, docs, sf_dir))
+    return docs
