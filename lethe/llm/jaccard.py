@@ -10,8 +10,9 @@ nothing but shingles that many documents share. A set that fills too few segment
 offers them all, and each of them with any one shingle deleted.
 
 Sets that share a segment are candidates, and every link is verified on the full
-sets. To find the components, the members of a segment are first compared with
-one of them; only members still apart after that are compared with each other.
+sets. The few members of a small segment are compared pair by pair. Segments with
+many members come from groups of texts that are nearly alike; such a group is cut
+into blocks, and any two blocks are compared at once by a matrix product.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ SHINGLE_WORDS = 5
 COMMON_SHINGLES = 200_000
 # Offered segments that one task groups at a time.
 GROUP_SEGMENTS = 1_500_000
+# Members of a small segment, and texts in a block of a large group. Neither affects the links found.
+SMALL_SEGMENT = 8
+BLOCK_TEXTS = 512
 
 
 def _bands(largest: int) -> np.ndarray:
@@ -61,11 +65,17 @@ def shingle_sets(texts: list[str]) -> list[np.ndarray]:
     ]
 
 
-def offered_segments(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Names of the segments that a set offers, for each pair of bands it belongs to."""
+def offered_segments(shingles: np.ndarray, common: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Names of the segments that a set offers, for each pair of bands it belongs to.
+
+    ``common`` holds sorted shingles and ``times`` in how many texts each occurs; a
+    segment costs as much as its rarest shingle, and nothing with one not listed.
+    """
     own = int(np.searchsorted(BANDS, len(shingles), "right")) - 1
-    spot = np.searchsorted(common, shingles)
-    rare = common[np.minimum(spot, len(common) - 1)] != shingles if len(common) else np.ones(len(shingles), bool)
+    price = np.zeros(len(shingles), np.int64)
+    if len(common):
+        spot = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        price = np.where(common[spot] == shingles, times[spot], 0)
     out = []
     for band in (own, own - 1) if own else (own,):
         allowed = allowed_difference(band)
@@ -73,14 +83,14 @@ def offered_segments(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
         count = int(BANDS[band]) if BANDS[band] >= 64 else 1 << 63
         segment = mix(shingles + np.uint64(band)) % np.uint64(count)
         order = np.argsort(segment)
-        segment, values, cheap = segment[order], shingles[order], rare[order]
+        segment, values = segment[order], shingles[order]
         first = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
         sums = np.add.reduceat(mix(values), first)
         salt = mix(segment[first] ^ np.uint64((band + 1) << 48))
         names = mix(sums + salt)
         if len(first) > allowed:
-            cost = np.where(np.logical_or.reduceat(cheap, first), np.uint64(0), np.uint64(1 << 63))
-            out.append(names[np.argsort((names >> np.uint64(1)) | cost)[: allowed + 1]])
+            cost = np.minimum.reduceat(price[order], first)
+            out.append(names[np.lexsort((names, cost))[: allowed + 1]])
         else:
             size = np.diff(np.append(first, len(values)))
             several = np.repeat(size > 1, size)
@@ -112,6 +122,56 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
 
 
+def _links_among(sets: list[np.ndarray]) -> np.ndarray:
+    """Matrix that says which of the sets are linked."""
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    rank = np.cumsum(shared) - 1
+    row, column = row[shared[column]], rank[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(shared.sum()), 4096):
+        a, b = np.searchsorted(column, [low, low + 4096])
+        part = np.zeros((len(sets), 4096), np.float32)
+        part[row[a:b], column[a:b] - low] = 1
+        both += part @ part.T
+    size = np.array([len(x) for x in sets])
+    return 100 * both >= 80 * (size[:, None] + size[None, :] - both)
+
+
+def _linked_in_blocks(shared: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links among texts that large segments connect, as edges to a text of each group linked."""
+    least = shared.groupBy("segment").agg(F.min("id").alias("b"))
+    edges = shared.join(least, "segment").where("id > b").select(F.col("id").alias("a"), "b").distinct()
+    member = materialize(components(edges).withColumnRenamed("component", "cluster"))
+    blocks = member.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    own = F.pmod(F.hash("node"), "blocks")
+    placed = member.join(blocks, "cluster").select(
+        F.col("node").alias("id"), "cluster", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    )
+    pairs = placed.select("id", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids = rows.column("id").to_numpy()
+        links = _links_among(shingle_sets(rows.column("text").to_pylist()))
+        a, b, left = [], [], np.ones(len(ids), bool)
+        for first in range(len(ids)):
+            reached = np.arange(len(ids)) == first
+            edge = reached if left[first] else np.zeros(len(ids), bool)
+            while edge.any():
+                left &= ~edge
+                edge = links[edge].any(0) & left
+                reached |= edge
+            others = ids[reached & (ids != ids[first])]
+            a += others.tolist()
+            b += [int(ids[first])] * len(others)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return pairs.join(texts, "id").groupBy("cluster", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+
+
 def _summaries(source: DataFrame) -> DataFrame:
     """Size and name of each row's shingle set, and the shingles common in its batch."""
 
@@ -122,10 +182,9 @@ def _summaries(source: DataFrame) -> DataFrame:
                 for own in shingle_sets(piece.column("text").to_pylist()):
                     sizes.append(len(own))
                     names.append(f"{int(mix(own).sum()):x}.{int(mix(own ^ np.uint64(1)).sum()):x}" if len(own) else None)
-                    # One shingle in eight speaks for its passage: costs are a guide only.
-                    held.append(own[own & np.uint64(7) == 0])
+                    held.append(own)
             seen, times = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.uint64), np.zeros(0))
-            often = times >= max(4, len(sizes) // 500)
+            often = times >= 3
             common = [list(zip(seen[often].view(np.int64).tolist(), times[often].tolist(), strict=True))] + [None] * (len(sizes) - 1)
             kind = pa.list_(pa.struct([("shingle", pa.int64()), ("times", pa.int64())]))
             rows = [[{"shingle": s, "times": t} for s, t in c] if c else None for c in common]
@@ -137,14 +196,14 @@ def _summaries(source: DataFrame) -> DataFrame:
     return source.mapInArrow(run, "id bigint, n_shingles bigint, name string, common array<struct<shingle:bigint,times:bigint>>")
 
 
-def _shared_segments(texts: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
+def _shared_segments(texts: DataFrame, common: np.ndarray, times: np.ndarray, parts: int) -> DataFrame:
     """``(segment, id)`` for every offered segment that two texts or more offer."""
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, names = batch.column("id").to_numpy(), []
             for piece in pieces(batch):
-                names += [offered_segments(s, common) for s in shingle_sets(piece.column("text").to_pylist())]
+                names += [offered_segments(s, common, times) for s in shingle_sets(piece.column("text").to_pylist())]
             owner, segment = np.repeat(ids, [len(n) for n in names]), np.concatenate(names)
             part = (segment % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
@@ -183,8 +242,10 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     copies = materialize(sized.join(equal, "name").where("id > b").select(F.col("id").alias("a"), "b").distinct())
 
     often = summaries.select(F.explode("common").alias("c")).groupBy("c.shingle").agg(F.sum("c.times").alias("times"))
-    top = often.orderBy(F.desc("times"), "shingle").limit(COMMON_SHINGLES).toPandas()
-    common = np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
+    top = often.orderBy(F.desc("times"), "shingle").limit(COMMON_SHINGLES).toPandas().to_numpy(np.int64)
+    common = top[:, 0].copy().view(np.uint64)
+    order = np.argsort(common)
+    common, times = common[order], top[order, 1]
     total = sized.agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(1, math.ceil(total * 0.6 / GROUP_SEGMENTS))
 
@@ -193,25 +254,14 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         broadcast_if_small(copies.select(F.col("a").alias("id")).distinct()), "id", "left_anti"
     )
     worded = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    shared = materialize(_shared_segments(worded, common, parts))
-
-    # First each member of a segment with its smallest, the one met most often.
-    least = shared.groupBy("segment").agg(F.min("id").alias("b"))
-    votes = shared.join(least, "segment").where("id > b").groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("n"))
-    first = votes.groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
-    links = materialize(_verified(first.select("a", "b"), texts))
-    found = materialize(components(links))
-
-    # Then all members that are still apart, each pair once.
-    placed = shared.join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "segment", "id", F.coalesce("component", "id").alias("component")
-    )
-    apart = placed.groupBy("segment").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    mixed = materialize(placed.join(apart.select("segment"), "segment"))
-    other = mixed.select("segment", F.col("id").alias("b"), F.col("component").alias("other"))
-    pairs = mixed.withColumnRenamed("id", "a").join(other, "segment").where("a > b and component <> other").select("a", "b").distinct()
-    rest = _verified(pairs.join(first, ["a", "b"], "left_anti"), texts)
-    every = components(links.union(rest).union(copies))
+    shared = materialize(_shared_segments(worded, common, times, parts))
+
+    sizes = shared.groupBy("segment").agg(F.count("*").alias("members"))
+    small = shared.join(sizes.where(F.col("members") <= SMALL_SEGMENT).select("segment"), "segment")
+    other = small.select("segment", F.col("id").alias("b"))
+    pairs = small.withColumnRenamed("id", "a").join(other, "segment").where("a > b").select("a", "b").distinct()
+    large = shared.join(sizes.where(F.col("members") > SMALL_SEGMENT).select("segment"), "segment")
+    every = components(_verified(pairs, texts).union(_linked_in_blocks(large, texts)).union(copies))
     return summaries.join(every, F.col("id") == F.col("node"), "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
     )
