@@ -18,7 +18,7 @@ WS = "[ \\t\\r\\f\\x0B]"
 NAME = "[A-Za-z0-9.-]+"
 
 DAYS_RE = f"^{WS}*[0-9]+{WS}*\\z"
-NAME_LIST_RE = f"^{WS}*{NAME}({WS}*,{WS}*{NAME})*{WS}*\\z"
+LISTED_NAME_RE = f"^{WS}*{NAME}{WS}*\\z"
 ALL_KEYWORD_RE = f"^{WS}*all{WS}*\\z"
 
 
@@ -37,7 +37,9 @@ def is_days(value: Column) -> Column:
 
 
 def is_name_list(value: Column) -> Column:
-    return value.rlike(NAME_LIST_RE)
+    """True for names separated by commas. Each is checked alone: one pattern for
+    the whole list would recurse once for every name."""
+    return F.forall(F.split(value, ","), lambda name: name.rlike(LISTED_NAME_RE))
 
 
 def is_all_keyword(value: Column) -> Column:

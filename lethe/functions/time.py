@@ -77,13 +77,18 @@ def instant_minus_days(instant: Column, days: Column) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) - days.cast("long") * F.lit(MICROS_PER_DAY))
 
 
+def _whole(value: Column, unit: int) -> Column:
+    """Times that ``unit`` fits into ``value``, rounded down, in integer arithmetic."""
+    return F.call_function("div", value - F.pmod(value, F.lit(unit)), F.lit(unit)).cast("int")
+
+
 def utc_day(instant: Column) -> Column:
     """UTC calendar date of an instant, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(_whole(F.unix_micros(instant), MICROS_PER_DAY))
 
 
 def utc_day_of_epoch(seconds: Column) -> Column:
-    return F.date_from_unix_date(F.floor(seconds / F.lit(SECONDS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(_whole(seconds, SECONDS_PER_DAY))
 
 
 def age_days(instant: Column, as_of: datetime) -> Column:

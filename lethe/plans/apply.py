@@ -14,6 +14,7 @@ Outputs go under ``out_dir``, a fresh folder in the shared scratch space.
 from __future__ import annotations
 
 import posixpath
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from lethe.operators.files import log_manifest
 from lethe.operators.scope import tenant_scope
 from lethe.plans import jobs
 from lethe.plans.policy import checked_rules, validate_policies
-from lethe.plans.run import REPORT_TARGETS, RetentionRun
+from lethe.plans.run import FAMILIES, REPORT_TARGETS, RetentionRun, complete_report
 from lethe.sources.sinks import BalanceError, apply_purge, write_manifest
 from lethe.sources.tables import FACT_SPECS, declared_schema
 
@@ -67,6 +68,37 @@ def apply_run(run: RetentionRun, out_dir: str, resume: bool = False) -> DataFram
     return spark.createDataFrame(balance, "target string, rows_in bigint, expired bigint, kept bigint")
 
 
+def applied_report(run: RetentionRun, out_dir: str, resume: bool = False) -> DataFrame:
+    """Apply a policy run and report what it removed: ``(target, expired)``.
+
+    The manifest is persisted first and gives the files of each family; the
+    row balance of the written survivors gives the rows of each table. A family
+    whose tables cannot be written does not stop the others. ``out_dir/status``
+    records ``(family, status)``, and a failure is raised once it is written.
+    """
+    manifest = write_manifest(run.file_manifest(), _at(out_dir, "manifest"), resume=resume)
+    spark = manifest.sparkSession
+
+    def attempt(spec):
+        try:
+            return write_survivors(run, spec.table, out_dir, resume=resume)
+        except Exception as error:
+            return error
+
+    with ThreadPoolExecutor(max_workers=len(FACT_SPECS)) as pool:
+        results = list(pool.map(attempt, FACT_SPECS))
+    faults = {spec.family: error for spec, error in zip(FACT_SPECS, results) if isinstance(error, Exception)}
+    status = [(family, f"failed: {faults[family]}"[:500] if family in faults else "ok") for family in FAMILIES]
+    spark.createDataFrame(status, "family string, status string").coalesce(1).write.parquet(
+        _at(out_dir, f"status/attempt={uuid.uuid4().hex}")
+    )
+    if faults:
+        raise RuntimeError(f"families not applied: {', '.join(sorted(faults))}") from next(iter(faults.values()))
+    rows = spark.createDataFrame([(r["target"], r["expired"]) for r in results], "target string, expired bigint")
+    files = manifest.groupBy(F.col("family").alias("target")).agg(F.count("*").alias("expired"))
+    return complete_report(rows.unionByName(files), REPORT_TARGETS)
+
+
 def calls_cleanup(tables: dict, retention: Retention, out_dir: str) -> DataFrame:
     """Calls family: persist the recording manifest, then purge both tables."""
     manifest = write_manifest(jobs.calls_manifest(tables, retention), _at(out_dir, "manifest"))

@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from lethe.functions.text import is_all_keyword, is_days, is_name_list, split_names, strip_ws
 from lethe.functions.time import as_instant, cutoff_column, max_period_days
 from lethe.operators.expiry import Retention
-from lethe.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_when, materialize
+from lethe.operators import sizing
+from lethe.operators.sizing import broadcast_when, materialize
 
 STATUSES = (
     "ok", "missing_days", "invalid_days", "missing_domains", "invalid_domains",
@@ -143,7 +144,7 @@ class RuleSet:
     once, as the number of rules plus the number of names they list.
     """
 
-    def __init__(self, validated: DataFrame, limit: int = BROADCAST_ROW_LIMIT):
+    def __init__(self, validated: DataFrame, limit: int | None = None):
         self.validated = materialize(validated)
         self.in_force = rules_in_force(self.validated)
         facts = self.in_force.agg(
@@ -152,7 +153,7 @@ class RuleSet:
             F.min("days").alias("min_days"),
         ).first()
         volume = int(facts["rules"]) + int(facts["names"] or 0)
-        self.small = volume <= limit
+        self.small = volume <= (sizing.BROADCAST_ROW_LIMIT if limit is None else limit)
         self.min_days = None if facts["min_days"] is None else int(facts["min_days"])
 
 

@@ -154,8 +154,8 @@ def logs_cleanup(spark, source):
 # Policy runs ----------------------------------------------------------------
 
 def retention_run(spark, source):
-    """The daily run under the policy table: rows and files each target loses."""
-    return _policy_run(spark, source).report()
+    """The daily run under the policy table, applied: rows and files each target lost."""
+    return apply.applied_report(_policy_run(spark, source), sinks.fresh_dir(spark, "run"))
 
 
 def rule_run(spark, source):
@@ -198,7 +198,8 @@ def apply_purge(spark, source):
 def delete_files_dry_run(spark, source):
     """What the file remover would do with each manifest entry; removes nothing."""
     run = _policy_run(spark, source)
-    return sinks.removal_plan(run.file_manifest(), run.tables["file_inventory"])
+    manifest = sinks.write_manifest(run.file_manifest(), sinks.fresh_dir(spark, "manifest"))
+    return sinks.removal_plan(manifest, run.tables["file_inventory"])
 
 
 # Rules and scopes -------------------------------------------------------------

@@ -49,7 +49,7 @@ def _entries(folder: str, host: str) -> Iterator[tuple]:
                     int(st.st_size),
                     st.st_mtime_ns // 1000,
                 )
-    except (FileNotFoundError, NotADirectoryError, PermissionError):
+    except (FileNotFoundError, NotADirectoryError):
         return
 
 
@@ -70,7 +70,8 @@ def _list_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def list_files(folders: DataFrame, partitions: int | None = None) -> DataFrame:
     """Direct children of each folder in ``folders.dir``, with type, size and mtime.
 
-    Nothing is followed or descended into; a missing folder lists nothing.
+    Nothing is followed or descended into; a missing folder lists nothing. One that
+    may not be read fails the job, since its files would seem to be gone.
     """
     dirs = folders.select("dir").distinct()
     if partitions:

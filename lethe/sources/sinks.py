@@ -21,11 +21,10 @@ Scratch and output folders live under the shared folder Spark names in
 
 from __future__ import annotations
 
+import os
 import posixpath
 import uuid
-from urllib.parse import urlparse
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,72 +57,83 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return posixpath.join(shared_dir(spark).rstrip("/"), f"lethe-{label}-{uuid.uuid4().hex}")
 
 
-def _normalize(location: str) -> tuple[str, str]:
-    parsed = urlparse(location)
-    scheme = parsed.scheme if len(parsed.scheme) > 1 else "file"
-    path = parsed.path if parsed.scheme else location
-    if scheme == "file":
-        netloc = ""
-    else:
-        netloc = parsed.netloc
-    path = posixpath.normpath(path) if path else "/"
-    return f"{scheme}://{netloc}", path
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` in full, decoded, with the default file system where it names none."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    default = hadoop.FileSystem.getDefaultUri(spark._jsc.hadoopConfiguration())
+    return _full(hadoop.Path(location).makeQualified(default, hadoop.Path(os.path.abspath("."))))
 
 
-def overlaps(a: str, b: str) -> bool:
+def _full(path) -> str:
+    uri = path.toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
+
+
+def overlaps(spark: SparkSession, a: str, b: str) -> bool:
     """True when ``a`` and ``b`` are the same location or one holds the other."""
-    sa, pa = _normalize(a)
-    sb, pb = _normalize(b)
-    if sa != sb:
-        return False
-    if pa == pb:
-        return True
-    return pb.startswith(pa.rstrip("/") + "/") or pa.startswith(pb.rstrip("/") + "/")
+    a, b = (qualified(spark, x).rstrip("/") + "/" for x in (a, b))
+    return a.startswith(b) or b.startswith(a)
 
 
-def check_target(target: str, sources) -> None:
+def check_target(spark: SparkSession, target: str, sources) -> None:
     for src in sources:
-        if overlaps(target, src):
+        if overlaps(spark, target, src):
             raise OverlappingTarget(f"refusing to write {target}: it overlaps its source {src}")
 
 
 def source_locations(df: DataFrame) -> list[str]:
-    """Locations a write must not touch: the files ``df`` reads and the
-    folders holding them (above any ``key=value`` partition folders)."""
-    out = set()
-    for f in df.inputFiles():
-        out.add(f)
-        folder = posixpath.dirname(f.rstrip("/"))
-        while "=" in posixpath.basename(folder):
-            folder = posixpath.dirname(folder)
-        out.add(folder)
-    return sorted(out)
+    """Roots of the file tables that ``df`` reads: a folder, or the file of a
+    table stored as one file. The list is as long as the number of tables."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    roots = set()
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        if leaf.getClass().getSimpleName() != "LogicalRelation":
+            continue
+        relation = leaf.relation()
+        if relation.getClass().getSimpleName() == "HadoopFsRelation":
+            paths = relation.location().rootPaths()
+            roots.update(_full(paths.apply(i)) for i in range(paths.size()))
+    return sorted(roots)
+
+
+def _exists(spark: SparkSession, location: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def committed(spark: SparkSession, location: str) -> bool:
+    """True when a table at ``location`` was written completely (its commit
+    marker ``_SUCCESS`` exists)."""
+    return _exists(spark, posixpath.join(location.rstrip("/"), "_SUCCESS"))
+
+
+def _write_once(df: DataFrame, target: str, resume: bool) -> DataFrame:
+    """Write ``df`` at ``target`` and read it back.
+
+    With ``resume``, a table that an earlier attempt committed is read back
+    instead. What an attempt left half-written is never touched: the next one
+    writes beside it, at ``target-2`` and so on.
+    """
+    spark, place, number = df.sparkSession, target.rstrip("/"), 1
+    while resume and _exists(spark, place) and not committed(spark, place):
+        number += 1
+        place = f"{target.rstrip('/')}-{number}"
+    if not (resume and committed(spark, place)):
+        df.write.mode("errorifexists").parquet(place)
+    return spark.read.parquet(place)
 
 
 def apply_purge(survivors: DataFrame, target: str, sources=None, resume: bool = False) -> DataFrame:
     """Write ``survivors`` as a complete new table at ``target`` and read it back.
 
-    ``sources`` defaults to the files ``survivors`` reads; a target equal to,
+    ``sources`` defaults to the tables ``survivors`` reads; a target equal to,
     inside or containing any of them is refused before anything is written.
     An existing target is never overwritten; with ``resume``, a target
-    already committed by an earlier, stopped attempt is kept and read back.
+    committed by an earlier, stopped attempt is kept and read back.
     """
     sources = source_locations(survivors) if sources is None else list(sources)
-    check_target(target, sources)
-    spark = survivors.sparkSession
-    if not (resume and committed(spark, target)):
-        survivors.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
-
-
-def committed(spark: SparkSession, location: str) -> bool:
-    """True when a table at ``location`` was written completely (its commit
-    marker ``_SUCCESS`` exists)."""
-    try:
-        spark.read.text(posixpath.join(location.rstrip("/"), "_SUCCESS")).count()
-        return True
-    except AnalysisException:
-        return False
+    check_target(survivors.sparkSession, target, sources)
+    return _write_once(survivors, target, resume)
 
 
 def write_manifest(manifest: DataFrame, target: str, resume: bool = False) -> DataFrame:
@@ -132,10 +142,7 @@ def write_manifest(manifest: DataFrame, target: str, resume: bool = False) -> Da
     With ``resume``, a manifest already committed at ``target`` by an earlier,
     stopped attempt is read back instead of computed again.
     """
-    spark = manifest.sparkSession
-    if not (resume and committed(spark, target)):
-        manifest.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return _write_once(manifest, target, resume)
 
 
 def removal_plan(manifest: DataFrame, files: DataFrame, roots=DEFAULT_ROOTS) -> DataFrame:
@@ -155,35 +162,19 @@ def removal_plan(manifest: DataFrame, files: DataFrame, roots=DEFAULT_ROOTS) ->
         under_root = under_root | path.startswith(root.rstrip("/") + "/")
     segments = F.split(F.substring(path, 2, 1 << 30), "/")
     bad_segment = F.exists(segments, lambda s: (s == "") | (s == ".") | (s == ".."))
-    safe = F.coalesce(under_root & ~bad_segment, F.lit(False))
-
-    entries = manifest.select("family", "host", "path").withColumn("_safe", safe)
-    refused = entries.where(~F.col("_safe")).select("family", "host", "path", F.lit("refused").alias("status"))
-    lookups = entries.where(F.col("_safe")).select(
-        "family", F.col("host").alias("_want_host"), "path",
-        F.regexp_extract(path, "^(.*)/[^/]*$", 1).alias("_dir"),
-        F.regexp_extract(path, "^.*/([^/]*)$", 1).alias("_name"),
-    )
-    listed = files.select(
-        F.col("host").alias("_host"), F.col("dir").alias("_dir"), F.col("name").alias("_name"), "is_file", "is_link"
-    )
-    same_file = (F.col("_l_dir") == F.col("_dir")) & (F.col("_l_name") == F.col("_name"))
-    on_host = F.col("_want_host").isNull() | (F.col("_host") == F.col("_want_host"))
-    found = lookups.join(
-        listed.withColumnsRenamed({"_dir": "_l_dir", "_name": "_l_name"}), same_file & on_host
+    name = F.substring_index(path, "/", -1)
+    entries = manifest.select(
+        "family", F.col("host").alias("_want_host"), "path", F.coalesce(under_root & ~bad_segment, F.lit(False)).alias("_safe"),
+        F.left(path, F.length(path) - F.length(name) - 1).alias("_dir"), name.alias("_name"),
     )
-    hits = found.select(
-        "family", F.col("_host").alias("host"), "path",
-        F.when(F.col("is_file") & ~F.col("is_link"), "would_delete").otherwise("refused").alias("status"),
+    listed = files.select("host", F.col("dir").alias("_l_dir"), F.col("name").alias("_l_name"), "is_file", "is_link")
+    same_file = F.col("_safe") & (F.col("_l_dir") == F.col("_dir")) & (F.col("_l_name") == F.col("_name"))
+    on_host = F.col("_want_host").isNull() | (F.col("host") == F.col("_want_host"))
+    status = (
+        F.when(~F.col("_safe"), "refused").when(F.col("host").isNull(), "missing")
+        .when(F.col("is_file") & ~F.col("is_link"), "would_delete").otherwise("refused")
     )
-    seen = found.select(
-        F.col("family").alias("_s_family"), F.col("_want_host").alias("_s_host"), F.col("path").alias("_s_path")
+    host = F.when(F.col("_safe"), F.col("host")).otherwise(F.col("_want_host"))
+    return entries.join(listed, same_file & on_host, "left").select(
+        "family", host.alias("host"), "path", status.alias("status")
     ).distinct()
-    misses = lookups.join(
-        seen,
-        (F.col("family") == F.col("_s_family"))
-        & F.col("_want_host").eqNullSafe(F.col("_s_host"))
-        & (F.col("path") == F.col("_s_path")),
-        "left_anti",
-    ).select("family", F.lit(None).cast("string").alias("host"), "path", F.lit("missing").alias("status"))
-    return refused.unionByName(hits).unionByName(misses).distinct()

@@ -31,13 +31,17 @@ from lethe.functions.time import MICROS_PER_DAY
 from lethe.operators.expiry import K_DAYS, K_KEY, Retention, expired_rows, surviving_rows
 from lethe.operators.files import DEFAULT_LOG_DIR, DEFAULT_LOG_GLOB, files_named, files_older_than
 from lethe.functions.time import instant_minus_days
-from lethe.sources.tables import CDR, MESSAGES, conform, declared_schema, table_path
+from lethe.sources.tables import CDR, MESSAGES, conform, table_path
 
 
 def stream_table(spark: SparkSession, source: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Read ``source/<name>.parquet`` (a file or a folder of files) as a stream."""
+    """Read ``source/<name>.parquet`` (a file or a folder of files) as a stream.
+
+    The schema is that of the files stored so far, checked as for a batch read:
+    extra columns stay, and a missing one fails at once.
+    """
     path = table_path(source, name)
-    reader = spark.readStream.schema(declared_schema(name))
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     local = path[len("file:"):] if path.startswith("file:") else path

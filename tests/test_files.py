@@ -126,13 +126,48 @@ def test_removal_plan_statuses(spark):
     ])
 
 
-def test_overlap_rules():
-    assert overlaps("/data/t", "/data/t/")
-    assert overlaps("/data/t/new", "/data/t")
-    assert overlaps("/data", "/data/t/part-0.parquet")
-    assert overlaps("file:///data/t", "/data/t")
-    assert not overlaps("/data/t2", "/data/t")
-    assert not overlaps("s3a://b/data/t", "/data/t")
+def test_overlap_rules(spark, monkeypatch):
+    assert overlaps(spark, "/data/t", "/data/t/")
+    assert overlaps(spark, "/data/t/new", "/data/t")
+    assert overlaps(spark, "/data", "/data/t/part-0.parquet")
+    assert overlaps(spark, "file:///data/t", "/data/t")
+    assert not overlaps(spark, "/data/t2", "/data/t")
+    assert not overlaps(spark, "s3a://b/data/t", "/data/t")
+    conf = spark._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "hdfs://nn:8020")
+    try:
+        assert overlaps(spark, "/data/t/new", "hdfs://nn:8020/data/t")
+        assert overlaps(spark, "hdfs:///data/t/new", "hdfs://nn:8020/data/t")
+        assert not overlaps(spark, "/data/t/new", "file:///data/t")
+    finally:
+        conf.set("fs.defaultFS", before)
+
+
+def test_overlap_is_seen_with_odd_names_and_single_files(spark, tmp_path):
+    src = str(tmp_path / "a table #1%20")
+    spark.range(5).coalesce(1).write.parquet(src)
+    with pytest.raises(OverlappingTarget):
+        apply_purge(spark.read.parquet(src), os.path.join(src, "new"))
+    (part,) = [f for f in os.listdir(src) if f.endswith(".parquet")]
+    single = spark.read.parquet(os.path.join(src, part))
+    assert apply_purge(single, os.path.join(src, "beside")).count() == 5
+
+
+def test_a_half_written_table_is_left_alone_and_written_beside(spark, tmp_path):
+    target = str(tmp_path / "t")
+    spark.range(9).write.parquet(target)
+    os.remove(os.path.join(target, "_SUCCESS"))
+    for _ in range(2):
+        assert apply_purge(spark.range(5), target, sources=[], resume=True).count() == 5
+    assert spark.read.parquet(target).count() == 9 and sorted(os.listdir(tmp_path)) == ["t", "t-2"]
+
+
+def test_a_listed_file_in_a_folder_with_a_line_break_is_found(spark):
+    folder = "/var/log/freeswitch/a\nb"
+    manifest = spark.createDataFrame([("calls", None, f"{folder}/x")], "family string, host string, path string")
+    files = spark.createDataFrame([("h", folder, "x", True, False)], "host string, dir string, name string, is_file boolean, is_link boolean")
+    assert [tuple(r) for r in removal_plan(manifest, files).collect()] == [("calls", "h", f"{folder}/x", "would_delete")]
 
 
 def test_apply_purge_refuses_overlap_and_never_overwrites(spark, tmp_path):
