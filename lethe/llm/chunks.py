@@ -10,6 +10,7 @@ import re
 from collections.abc import Callable
 
 _WIDE_GAP = re.compile(r" \s|[^\S ] ")
+_LETTER = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]")
 
 
 class ChunkedEncoder:
@@ -25,13 +26,18 @@ class ChunkedEncoder:
     ) -> None:
         self._encode, self._encode_chunks, self._limit = encode, encode_chunks, limit
         self._seen: dict[str, bytes] = {}
+        self._ends = {mark: encode(mark) for mark in ".,"}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         if len(self._seen) > self._limit:
             self._seen.clear()
         seen = self._seen
         cut = [[t] if _WIDE_GAP.search(t) or t.endswith(" ") else t.split(" ") for t in texts]
-        new = list({chunk for chunks in cut for chunk in chunks[1:] if chunk not in seen})
-        if new:
-            seen.update(zip(new, self._encode_chunks([" " + chunk for chunk in new]), strict=True))
+        new = {chunk for chunks in cut for chunk in chunks[1:] if chunk not in seen}
+        # A full stop or comma after a letter is a pre-token of its own.
+        ended = {chunk: chunk[:-1] for chunk in new if chunk[-1:] in self._ends and _LETTER.match(chunk[-2:-1])}
+        bare = list((new - ended.keys()) | {word for word in ended.values() if word not in seen})
+        if bare:
+            seen.update(zip(bare, self._encode_chunks([" " + chunk for chunk in bare]), strict=True))
+        seen.update({chunk: seen[word] + self._ends[chunk[-1]] for chunk, word in ended.items()})
         return [self._encode(first) + b"".join(map(seen.__getitem__, rest)) for first, *rest in cut]
