@@ -67,8 +67,9 @@ def join_side(df: DataFrame, limit: int | None = None) -> DataFrame:
     """Prepare the small side of a join against a large, possibly skewed table.
 
     Broadcast when a bounded count shows it is small. Otherwise checkpoint it:
-    it is computed once, and because the join then reads it straight from a
-    shuffle, adaptive execution can split the large side's skewed partitions
+    it is computed once and read back as a plain table, so that both sides of
+    the join are shuffled for it and adaptive execution can split the large
+    side's skewed partitions
     (a tenant holding a large share of the rows) into several tasks.
     """
     limit = BROADCAST_ROW_LIMIT if limit is None else limit
