@@ -110,12 +110,16 @@ class Retention:
 
     def bound(self, spec: FactSpec) -> Column:
         """Literal predicate true for every row that can expire at all."""
-        if self.min_days is None:
-            return F.lit(False)
-        t = F.col(spec.time_col)
-        if spec.epoch:
-            return t <= cutoff_epoch_literal(self.as_of, self.min_days)
-        return t <= cutoff_literal(self.as_of, self.min_days)
+        return can_expire(spec, self.as_of, self.min_days)
+
+
+def can_expire(spec: FactSpec, as_of: datetime, min_days: int | None) -> Column:
+    """Literal age test of the shortest period, which scans can use; with no
+    period (NULL), nothing passes."""
+    if min_days is None:
+        return F.lit(False)
+    t = F.col(spec.time_col)
+    return t <= (cutoff_epoch_literal if spec.epoch else cutoff_literal)(as_of, min_days)
 
 
 def _match(spec: FactSpec) -> Column:

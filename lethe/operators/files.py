@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lethe.functions.paths import glob_match, join_path, mailbox_dir, substrings_of_lengths
 from lethe.functions.time import as_instant, cutoff_literal
-from lethe.operators.sizing import broadcast_if_small, join_side
+from lethe.operators.sizing import broadcast_if_small, join_side, materialize
 
 
 DEFAULT_VOICEMAIL_ROOT = "/var/lib/freeswitch/storage/voicemail/default/"
@@ -82,7 +82,7 @@ def token_lengths(tokens: DataFrame, column: str = "token") -> list[int]:
     return sorted(r["n"] for r in rows)
 
 
-def match_files(patterns: DataFrame, files: DataFrame, lengths: list[int] | None = None) -> DataFrame:
+def match_files(patterns: DataFrame, files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every pairing of a ``(dir, token)`` pattern with a listed file it matches.
 
     A file matches when it sits directly in ``dir``, is a regular file, is not
@@ -93,24 +93,25 @@ def match_files(patterns: DataFrame, files: DataFrame, lengths: list[int] | None
     folder (quadratic in a large mailbox), each candidate file emits the
     substrings of its name at the token lengths in use, and the match becomes
     an equi-join on ``(dir, token)``: exact, and linear in names x lengths.
+    The patterns are written once, for the three steps that read them. ``keep``
+    names more columns of ``files`` to return.
     """
-    pats = patterns.where(
+    pats = materialize(patterns.where(
         F.col("dir").isNotNull() & (F.col("dir") != "") & F.col("token").isNotNull() & (F.col("token") != "")
-    ).select("dir", "token")
-    if lengths is None:
-        lengths = token_lengths(pats)
+    ).select("dir", "token"))
+    lengths = token_lengths(pats)
     if not lengths:
-        return pats.select("dir", "token", F.lit(None).cast("string").alias("host"),
-                           F.lit(None).cast("string").alias("name")).where(F.lit(False))
+        none = files.where(F.lit(False))
+        return none.select("dir", F.lit(None).cast("string").alias("token"), "host", "name", *keep)
     folders = join_side(pats.select("dir").distinct())
     candidates = (
         regular_files(files)
         .where(~F.col("name").startswith("."))
-        .select("host", "dir", "name")
+        .select("host", "dir", "name", *keep)
         .join(folders, "dir", "left_semi")
         .select(
-            "host", "dir", "name",
+            "host", "dir", "name", *keep,
             F.explode(F.array_distinct(substrings_of_lengths(F.col("name"), lengths))).alias("token"),
         )
     )
-    return pats.join(candidates, ["dir", "token"]).select("dir", "token", "host", "name")
+    return pats.join(candidates, ["dir", "token"]).select("dir", "token", "host", "name", *keep)

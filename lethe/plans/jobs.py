@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lethe.functions.paths import mailbox_dir
 from lethe.operators.expiry import K_EPOCH, K_KEY, Retention, expired_rows, surviving_rows
-from lethe.operators.files import DEFAULT_VOICEMAIL_ROOT, file_paths, match_files, token_lengths
+from lethe.operators.files import DEFAULT_VOICEMAIL_ROOT, file_paths, match_files
 from lethe.functions.time import cutoff_epoch_column
 from lethe.sources.tables import CDR, FACTS, FAX_FILES, MESSAGES, RECORDINGS, FactSpec
 
@@ -119,15 +119,10 @@ def voicemail_patterns(tables: dict, retention: Retention, root: str = DEFAULT_V
     )
 
 
-def message_token_lengths(tables: dict) -> list[int]:
-    """Lengths of message ids in use; the pattern match indexes names by them."""
-    return token_lengths(tables[MESSAGES.table].select(F.col("voicemail_message_uuid").alias("token")))
-
-
 def voicemail_matches(tables: dict, retention: Retention, root: str = DEFAULT_VOICEMAIL_ROOT) -> DataFrame:
     """Every (pattern, listed file) pairing of expiring messages."""
     patterns = voicemail_patterns(tables, retention, root)
-    return match_files(patterns, tables["file_inventory"], message_token_lengths(tables))
+    return match_files(patterns, tables["file_inventory"])
 
 
 def voicemail_manifest(tables: dict, retention: Retention, root: str = DEFAULT_VOICEMAIL_ROOT) -> DataFrame:

@@ -8,7 +8,7 @@ holds a large share of the rows costs one partial row per task.
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from lethe.functions.time import (
     utc_day,
     utc_day_of_epoch,
 )
-from lethe.operators.expiry import Retention
+from lethe.operators.expiry import Retention, can_expire
 from lethe.operators.files import (
     DEFAULT_LOG_DIR,
     DEFAULT_LOG_GLOB,
@@ -296,6 +296,7 @@ def daily_purge_schedule(run: RetentionRun, first_run: date = date(2025, 1, 1),
         period = F.col("_k_days").cast("long") * F.lit(unit)
         rows = (
             run.tables[spec.table].select(spec.tenant_col, spec.time_col)
+            .where(can_expire(spec, first + timedelta(days=runs - 1), run.retention.min_days))
             .join(keys, F.col(spec.tenant_col) == F.col("_k_key"))
             .where(t_num <= F.lit(last_num) - period)
             .withColumn("_diff", t_num - (F.lit(first_num) - period))
@@ -371,7 +372,7 @@ def sequential_rule_runs(tables: dict, rules, as_of=None,
         cond = (
             (F.col(spec.tenant_col) == F.col("_i_key")) & (t <= hi) & (F.col("lo_days").isNull() | (t > lo))
         )
-        return tables[spec.table].join(intervals, cond).drop("_i_key", "days", "lo_days")
+        return tables[spec.table].where(can_expire(spec, as_of, rules.min_days)).join(intervals, cond).drop("_i_key", "days", "lo_days")
 
     counts = []
     for spec in FACT_SPECS:
@@ -393,8 +394,7 @@ def sequential_rule_runs(tables: dict, rules, as_of=None,
                 F.col("voicemail_message_uuid").alias("token"))
         .distinct()
     )
-    matched = match_files(pats.select("dir", "token").distinct(), tables["file_inventory"],
-                          jobs.message_token_lengths(tables))
+    matched = match_files(pats.select("dir", "token").distinct(), tables["file_inventory"])
     first_file = (
         matched.join(pats, ["dir", "token"]).groupBy("host", "dir", "name").agg(F.min("rule_id").alias("rule_id"))
     )
