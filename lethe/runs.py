@@ -11,6 +11,7 @@ UTC, so instants and UTC days print as they are stored.
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from lethe.functions.time import DEFAULT_AS_OF
 from lethe.operators import expiry, files, scope
 from lethe.operators.expiry import Retention
-from lethe.plans import apply, jobs, policy, reports
+from lethe.plans import apply, jobs, lost_tenants, policy, policy_change, reports
 from lethe.plans.run import RetentionRun
 from lethe.sources import sinks
 from lethe.sources.tables import CDR, FACTS, MESSAGES, RECORDINGS, load_tables, table_counts
@@ -173,6 +174,27 @@ def sequential_rule_runs(spark, source):
                                         VOICEMAIL_ROOT, LOG_DIR, LOG_GLOB)
 
 
+def deleted_tenant_purge(spark, source):
+    """Remove old data of tenants that no longer exist, which no policy run reaches."""
+    return lost_tenants.purge_lost_tenants(
+        _tables(spark, source), sinks.fresh_dir(spark, "lost-tenants"), DAYS, AS_OF, VOICEMAIL_ROOT
+    )
+
+
+def policy_change_impact(spark, source):
+    """What a 60-day rule for all but two tenants would change, added to the policy table."""
+    t = _tables(spark, source)
+    added = t["policy_tiers"].agg((F.coalesce(F.max("rule_id"), F.lit(0)) + 1).alias("rule_id")).select(
+        "rule_id", F.lit("60").alias("days"), F.lit("all").alias("domains"),
+        F.lit(", ".join(INCLUDED_TENANTS)).alias("excluded"), F.lit(True).alias("enabled"),
+    )
+    edited = t["policy_tiers"].unionByName(added, allowMissingColumns=True)
+    new = RetentionRun({**t, "policy_tiers": edited}, AS_OF)
+    for rule in policy_change.rejected_rules(new).orderBy("rule_id").limit(20).collect():
+        logging.getLogger(__name__).warning("rule %s is not applied: %s", rule["rule_id"], rule["status"])
+    return policy_change.policy_change_impact(RetentionRun(t, AS_OF), new)
+
+
 def load_tables_report(spark, source):
     """Rows and columns read from each retention input, after the schema checks."""
     return table_counts(_tables(spark, source))
