@@ -123,7 +123,8 @@ def find_personal_data(
     pairs = materialize(pairs)
     alone = near.select("entity", F.xxhash64("around").alias("around")).distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     words = source.select(F.explode(F.array_distinct(F.split("text", r"[\x20\x09-\x0D]+"))).alias("term"))
-    terms = words.join(broadcast_if_small(pairs.select("term").distinct()), "term").groupBy("term").agg(F.count("*").alias("n_term"))
+    # Counted before the join, which then meets each term once however many texts have it.
+    terms = words.groupBy("term").agg(F.count("*").alias("n_term")).join(broadcast_if_small(pairs.select("term").distinct()), "term")
     total = found.count()
     # Information that a term gives about an entity, as a share of what there is to give.
     gained = F.log(F.col("together") * total / (F.col("n_term") * F.col("n_entity")))
