@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lethe.functions.time import DEFAULT_AS_OF
 from lethe.operators import expiry, files, scope
 from lethe.operators.expiry import Retention
-from lethe.plans import apply, jobs, lost_tenants, policy, policy_change, reports
+from lethe.plans import apply, audit, jobs, lost_tenants, policy, policy_change, reports
 from lethe.plans.run import RetentionRun
 from lethe.sources import sinks
 from lethe.sources.tables import CDR, FACTS, MESSAGES, RECORDINGS, load_tables, table_counts
@@ -174,6 +174,16 @@ def sequential_rule_runs(spark, source):
                                         VOICEMAIL_ROOT, LOG_DIR, LOG_GLOB)
 
 
+def retention_audit(spark, source):
+    """History of seven daily runs from 2025-01-01: what each rule removed in each."""
+    t = _tables(spark, source)
+    runs = audit.DailyRuns(t, policy.checked_rules(t["policy_tiers"], t["v_domains"], AS_OF), AS_OF.date(), 7,
+                           VOICEMAIL_ROOT, LOG_DIR, LOG_GLOB)
+    history = f"{sinks.fresh_dir(spark, 'audit')}/history"
+    audit.record_runs(runs.audit(), history)
+    return audit.read_history(spark, history)
+
+
 def deleted_tenant_purge(spark, source):
     """Remove old data of tenants that no longer exist, which no policy run reaches."""
     return lost_tenants.purge_lost_tenants(
@@ -320,6 +330,11 @@ def voicemail_unmatched_messages(spark, source):
     return reports.voicemail_unmatched_messages(t, _daily_scope(t), VOICEMAIL_ROOT)
 
 
+def period_for_storage_budget(spark, source):
+    """For each media server, the longest period that halves what it stores."""
+    return audit.period_for_storage_budget(_tables(spark, source), AS_OF, None, VOICEMAIL_ROOT, LOG_DIR, LOG_GLOB)
+
+
 def expired_bytes_by_tenant(spark, source):
     """Listed files and bytes the policy run frees, per tenant key."""
     return reports.expired_bytes_by_tenant(_policy_run(spark, source))
