@@ -3,10 +3,12 @@
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern. Removing them is not enough when a rare name or nickname always stands
 beside the same address: the term reveals the address. The corpus tells how
-strongly. For a term near a protected entity, the pointwise mutual information
+strongly. For every term near a protected entity, the pointwise mutual information
 of the two is set against the information in the entity itself; at a share of
 ``disclosure`` or more the term all but names the entity, and it is generalised
-together with it.
+together with it. How likely the entity is where the term stands is estimated as if
+one more text had the term, with the entity no likelier there than anywhere: few
+texts prove less than many, but a name that occurs once is judged too.
 """
 
 from __future__ import annotations
@@ -66,7 +68,7 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _neighbours(text: str, spans: list[tuple[int, int, int]], reach: int) -> Iterator[dict]:
-    """Words within ``reach`` characters of each entity, with the entity and its surroundings."""
+    """Words within ``reach`` characters of each entity, with the entity."""
     for start, _, end in spans:
         low, high = max(0, start - reach), end + reach
         around = text[low:high]
@@ -74,31 +76,27 @@ def _neighbours(text: str, spans: list[tuple[int, int, int]], reach: int) -> Ite
             a, b = m.start() + low, m.end() + low
             whole = (a > low or low == 0) and (b < high or high >= len(text))  # not cut off at the edge
             if whole and all(b <= s or a >= e for s, _, e in spans):
-                yield {"term": m[0], "entity": text[start:end], "around": around, "start": a, "end": b}
+                yield {"term": m[0], "entity": text[start:end], "start": a, "end": b}
 
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
 def find_personal_data(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 60, least_contexts: int = 3,
-    disclosure: float = 0.8,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 60, disclosure: float = 0.8,
 ) -> DataFrame:
     """Personal data in every whole text: ``id_col``, ``text_hash`` and ``spans``, an
     array of ``(start, kind, end)`` in code points, end exclusive; ``kind`` is the
     place in :data:`KINDS`.
 
-    A term counts only with ``least_contexts`` different surroundings of the same
-    entity, so copies of one text are no evidence. Terms are marked only near the
-    entity they reveal: a text without personal data has no spans. One row for each
-    input row, repeated rows included; NULL and empty texts have an empty array.
+    Terms are marked only near the entity they reveal: a text without personal data
+    has no spans. One row for each input row, repeated rows included; NULL and empty
+    texts have an empty array.
     """
     source = keyed_text(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     kind = source.schema["id"].dataType.simpleString()
     span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
-    near_type = pa.struct(
-        [("term", pa.string()), ("entity", pa.string()), ("around", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
-    )
+    near_type = pa.struct([("term", pa.string()), ("entity", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,22 +113,22 @@ def find_personal_data(
     found = materialize(source.mapInArrow(
         run,
         f"id {kind}, text_hash bigint, spans {_SPANS}, "
-        "near array<struct<term:string,entity:string,around:string,start:int,end:int>>",
+        "near array<struct<term:string,entity:string,start:int,end:int>>",
     ))
     near = found.select("id", "text_hash", F.explode("near").alias("n")).select("id", "text_hash", "n.*")
-    contexts = near.select("term", "entity", F.xxhash64("around").alias("around")).distinct()
-    pairs = contexts.groupBy("term", "entity").agg(F.count("*").alias("together")).where(F.col("together") >= least_contexts)
-    pairs = materialize(pairs)
-    alone = near.select("entity", F.xxhash64("around").alias("around")).distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    # All counts are of texts, so that copies of a text weigh the same in each.
+    pair = F.array_distinct(F.transform("near", lambda n: F.struct(n["term"].alias("term"), n["entity"].alias("entity"))))
+    pairs = materialize(found.select(F.explode(pair).alias("p")).groupBy("p.term", "p.entity").agg(F.count("*").alias("together")))
+    alone = found.select(F.explode(F.array_distinct("near.entity")).alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
     words = source.select(F.explode(F.array_distinct(F.split("text", r"[\x20\x09-\x0D]+"))).alias("term"))
     # Counted before the join, which then meets each term once however many texts have it.
     terms = words.groupBy("term").agg(F.count("*").alias("n_term")).join(broadcast_if_small(pairs.select("term").distinct()), "term")
-    total = found.count()
+    usual = F.col("n_entity") / found.count()
     # Information that a term gives about an entity, as a share of what there is to give.
-    gained = F.log(F.col("together") * total / (F.col("n_term") * F.col("n_entity")))
+    gained = F.log((F.col("together") + usual) / (F.col("n_term") + 1) / usual)
     revealing = (
-        pairs.join(terms, "term").join(alone, "entity")
-        .where(gained >= disclosure * F.log(total / F.col("n_entity"))).where(gained > 0).select("term", "entity")
+        pairs.join(broadcast_if_small(materialize(terms)), "term").join(broadcast_if_small(materialize(alone)), "entity")
+        .where(gained >= -disclosure * F.log(usual)).where(gained > 0).select("term", "entity")
     )
     marked = near.join(broadcast_if_small(materialize(revealing)), ["term", "entity"]).groupBy("id", "text_hash").agg(
         F.collect_set(F.struct("start", F.lit(len(KINDS) - 1).alias("kind"), "end")).alias("terms")
