@@ -6,7 +6,7 @@ beside the same address: the term reveals the address. The corpus tells how
 strongly. For every term near a protected entity, the pointwise mutual information
 of the two is set against the information in the entity itself; at a share of
 ``disclosure`` or more the term all but names the entity, and it is generalised
-together with it. How likely the entity is where the term stands is estimated as if
+wherever it occurs. How likely the entity is where the term stands is estimated as if
 one more text had the term, with the entity no likelier there than anywhere: few
 texts prove less than many, but a name that occurs once is judged too.
 """
@@ -14,6 +14,7 @@ texts prove less than many, but a name that occurs once is judged too.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,7 +32,9 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_WORD = re.compile(r"\S+")
+# Punctuation around a word is no part of it.
+_MARKS = ".,;:!?\"'()[]{}<>*¡¿«»“”„‘’…"
 _DIGITS = re.compile(r"[0-9]")
 
 
@@ -67,16 +70,33 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def _neighbours(text: str, spans: list[tuple[int, int, int]], reach: int) -> Iterator[dict]:
-    """Words within ``reach`` characters of each entity, with the entity."""
+def _words(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, word)`` of the words outside ``spans``."""
+    taken = n = 0
+    for m in _WORD.finditer(text):
+        while n < len(spans) and spans[n][0] < m.end():
+            taken, n = max(taken, spans[n][2]), n + 1
+        word = m[0].strip(_MARKS)
+        if word and taken <= m.start():
+            start = m.start() + m[0].index(word)
+            yield start, start + len(word), word
+
+
+def distinct_words(text: str) -> set[str]:
+    """The words of a text as :func:`_words` finds them, also those inside entities."""
+    return {word.strip(_MARKS) for word in set(text.split())} - {""}
+
+
+def _neighbours(text: str, spans: list[tuple[int, int, int]], reach: int) -> dict[str, set[str]]:
+    """For each entity, the words within ``reach`` characters of it."""
+    words, near = list(_words(text, spans)), {}
     for start, _, end in spans:
-        low, high = max(0, start - reach), end + reach
-        around = text[low:high]
-        for m in _WORD.finditer(around):
-            a, b = m.start() + low, m.end() + low
-            whole = (a > low or low == 0) and (b < high or high >= len(text))  # not cut off at the edge
-            if whole and all(b <= s or a >= e for s, _, e in spans):
-                yield {"term": m[0], "entity": text[start:end], "start": a, "end": b}
+        own = near.setdefault(text[start:end], set())
+        for n in range(bisect_left(words, (start - reach,)), len(words)):
+            if words[n][1] > end + reach:
+                break
+            own.add(words[n][2])
+    return near
 
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -89,14 +109,14 @@ def find_personal_data(
     array of ``(start, kind, end)`` in code points, end exclusive; ``kind`` is the
     place in :data:`KINDS`.
 
-    Terms are marked only near the entity they reveal: a text without personal data
-    has no spans. One row for each input row, repeated rows included; NULL and empty
-    texts have an empty array.
+    Terms within ``reach`` characters of an entity are judged, and one that reveals it
+    is marked at every place in every text, also where the entity is missing. One row
+    for each input row, repeated rows included; NULL and empty texts have an empty array.
     """
     source = keyed_text(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     kind = source.schema["id"].dataType.simpleString()
     span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
-    near_type = pa.struct([("term", pa.string()), ("entity", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+    near_type = pa.struct([("entity", pa.string()), ("terms", pa.list_(pa.string()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,23 +124,32 @@ def find_personal_data(
                 texts = piece.column("text").to_pylist()
                 found = [personal_spans(t) for t in texts]
                 spans = [[dict(zip(("start", "kind", "end"), s, strict=True)) for s in own] for own in found]
-                near = [list(_neighbours(t, own, reach)) if own else [] for t, own in zip(texts, found, strict=True)]
+                near = [
+                    [{"entity": e, "terms": list(terms)} for e, terms in _neighbours(t, own, reach).items()] if own else []
+                    for t, own in zip(texts, found, strict=True)
+                ]
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("id"), piece.column("text_hash"), pa.array(spans, pa.list_(span)), pa.array(near, pa.list_(near_type))],
                     ["id", "text_hash", "spans", "near"],
                 )
 
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch):
+                terms = pa.array([list(distinct_words(t)) for t in piece.column("text").to_pylist()], pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([piece.column("id"), piece.column("text_hash"), terms], ["id", "text_hash", "terms"])
+
     found = materialize(source.mapInArrow(
-        run,
-        f"id {kind}, text_hash bigint, spans {_SPANS}, "
-        "near array<struct<term:string,entity:string,start:int,end:int>>",
+        run, f"id {kind}, text_hash bigint, spans {_SPANS}, near array<struct<entity:string,terms:array<string>>>"
     ))
-    near = found.select("id", "text_hash", F.explode("near").alias("n")).select("id", "text_hash", "n.*")
     # All counts are of texts, so that copies of a text weigh the same in each.
-    pair = F.array_distinct(F.transform("near", lambda n: F.struct(n["term"].alias("term"), n["entity"].alias("entity"))))
-    pairs = materialize(found.select(F.explode(pair).alias("p")).groupBy("p.term", "p.entity").agg(F.count("*").alias("together")))
-    alone = found.select(F.explode(F.array_distinct("near.entity")).alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = source.select(F.explode(F.array_distinct(F.split("text", r"[\x20\x09-\x0D]+"))).alias("term"))
+    near = found.select(F.explode("near").alias("n")).select("n.*")
+    pairs = near.select("entity", F.explode("terms").alias("term")).groupBy("term", "entity").agg(F.count("*").alias("together"))
+    pairs = materialize(pairs)
+    alone = near.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    words = source.mapInArrow(split, f"id {kind}, text_hash bigint, terms array<string>").select(
+        "id", "text_hash", F.explode("terms").alias("term")
+    )
     # Counted before the join, which then meets each term once however many texts have it.
     terms = words.groupBy("term").agg(F.count("*").alias("n_term")).join(broadcast_if_small(pairs.select("term").distinct()), "term")
     usual = F.col("n_entity") / found.count()
@@ -128,12 +157,26 @@ def find_personal_data(
     gained = F.log((F.col("together") + usual) / (F.col("n_term") + 1) / usual)
     revealing = (
         pairs.join(broadcast_if_small(materialize(terms)), "term").join(broadcast_if_small(materialize(alone)), "entity")
-        .where(gained >= -disclosure * F.log(usual)).where(gained > 0).select("term", "entity")
+        .where(gained >= -disclosure * F.log(usual)).where(gained > 0).select("term").distinct()
     )
-    marked = near.join(broadcast_if_small(materialize(revealing)), ["term", "entity"]).groupBy("id", "text_hash").agg(
-        F.collect_set(F.struct("start", F.lit(len(KINDS) - 1).alias("kind"), "end")).alias("terms")
+    holders = words.join(broadcast_if_small(materialize(revealing)), "term").groupBy("id", "text_hash").agg(
+        F.collect_set("term").alias("terms")
     ).withColumnsRenamed({"id": "own_id", "text_hash": "own_hash"})
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch):
+                marks = []
+                for text, terms in zip(piece.column("text").to_pylist(), map(set, piece.column("terms").to_pylist()), strict=True):
+                    places = [(a, b) for a, b, word in _words(text, personal_spans(text)) if word in terms]
+                    marks.append([{"start": a, "kind": len(KINDS) - 1, "end": b} for a, b in places])
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("own_id"), piece.column("own_hash"), pa.array(marks, pa.list_(span))], ["own_id", "own_hash", "terms"]
+                )
+
     same = F.col("id").eqNullSafe(F.col("own_id")) & (F.col("text_hash") == F.col("own_hash"))
+    held = source.join(broadcast_if_small(materialize(holders)), same).select("own_id", "own_hash", "text", "terms")
+    marked = held.mapInArrow(mark, f"own_id {kind}, own_hash bigint, terms {_SPANS}").dropDuplicates(["own_id", "own_hash"])
     every = F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast(_SPANS))))
     return found.join(marked, same, "left").select(F.col("id").alias(id_col), "text_hash", every.alias("spans"))
 
