@@ -189,11 +189,16 @@ def _summaries(source: DataFrame) -> DataFrame:
             kind = pa.list_(pa.struct([("shingle", pa.int64()), ("times", pa.int64())]))
             rows = [[{"shingle": s, "times": t} for s, t in c] if c else None for c in common]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(names, pa.string()), pa.array(rows[: len(sizes)], kind)],
-                ["id", "n_shingles", "name", "common"],
+                [
+                    batch.column("id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(names, pa.string()),
+                    pa.array(rows[: len(sizes)], kind),
+                ],
+                ["id", "text_hash", "n_shingles", "name", "common"],
             )
 
-    return source.mapInArrow(run, "id bigint, n_shingles bigint, name string, common array<struct<shingle:bigint,times:bigint>>")
+    return source.mapInArrow(
+        run, "id bigint, text_hash bigint, n_shingles bigint, name string, common array<struct<shingle:bigint,times:bigint>>"
+    )
 
 
 def _shared_segments(texts: DataFrame, common: np.ndarray, times: np.ndarray, parts: int) -> DataFrame:
@@ -235,11 +240,11 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     component. A text of fewer than five words is one shingle; a NULL text, or one
     without words, has none and is linked with nothing, and so is a row without an id.
     """
-    source = keyed_text(docs, id_col, text_col).withColumn("id", F.col("id").cast("bigint"))
+    source = keyed_text(docs, id_col, text_col).withColumn("id", F.col("id").cast("bigint")).withColumn("text_hash", F.xxhash64("text"))
     summaries = materialize(_summaries(source))
     sized = summaries.where("id is not null and name is not null")
     equal = sized.groupBy("name").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
-    copies = materialize(sized.join(equal, "name").where("id > b").select(F.col("id").alias("a"), "b").distinct())
+    copies = materialize(sized.join(equal, "name").where("id > b").select(F.col("id").alias("a"), "b", "text_hash").distinct())
 
     often = summaries.select(F.explode("common").alias("c")).groupBy("c.shingle").agg(F.sum("c.times").alias("times"))
     top = often.orderBy(F.desc("times"), "shingle").limit(COMMON_SHINGLES).toPandas().to_numpy(np.int64)
@@ -249,10 +254,10 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     total = sized.agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(1, math.ceil(total * 0.6 / GROUP_SEGMENTS))
 
-    # One text stands for all with the same shingles.
+    # One text stands for all with the same shingles; another text under a copy's id stays.
     texts = source.where("id is not null").join(
-        broadcast_if_small(copies.select(F.col("a").alias("id")).distinct()), "id", "left_anti"
-    )
+        broadcast_if_small(copies.select(F.col("a").alias("id"), "text_hash")), ["id", "text_hash"], "left_anti"
+    ).select("id", "text")
     worded = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     shared = materialize(_shared_segments(worded, common, times, parts))
 
@@ -261,7 +266,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     other = small.select("segment", F.col("id").alias("b"))
     pairs = small.withColumnRenamed("id", "a").join(other, "segment").where("a > b").select("a", "b").distinct()
     large = shared.join(sizes.where(F.col("members") > SMALL_SEGMENT).select("segment"), "segment")
-    every = components(_verified(pairs, texts).union(_linked_in_blocks(large, texts)).union(copies))
+    every = components(_verified(pairs, texts).union(_linked_in_blocks(large, texts)).union(copies.select("a", "b")))
     return summaries.join(every, F.col("id") == F.col("node"), "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
     )
