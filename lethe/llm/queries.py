@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lethe.llm import byte_bpe, decontaminate, jaccard, pii, quality, secrets, substrings, token_files, warc
+from lethe.llm import (
+    byte_bpe, decontaminate, embeddings, fill_middle, jaccard, pii, quality, secrets, substrings, token_files, warc,
+)
 from lethe.sources.sinks import fresh_dir
 
 
@@ -106,3 +108,18 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return jaccard.link_documents(_table(spark, folder, "documents"))
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and rebuilt from it."""
+    made = fill_middle.fill_middle(_table(spark, folder, "documents"))
+    return made.select(
+        "doc_id", F.col("n_chars").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("example", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore(F.col("example"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and its group."""
+    linked = embeddings.link_embeddings(_table(spark, folder, "embeddings"))
+    return linked.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
