@@ -60,9 +60,10 @@ class Quantiser:
     margin: float
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int, threshold: float, missed: float = 0.002) -> Quantiser:
+    def fit(cls, sample: np.ndarray, lists: int, threshold: float, missed: float = 0.05) -> Quantiser:
         """Fit on unit vectors. ``margin`` is wide enough that of vectors moved to the
-        threshold in a random direction, all but a share of ``missed`` have their list searched."""
+        threshold in a random direction, all but a share of ``missed`` have their list searched.
+        A pair is lost only if this fails from both sides, and nearer pairs fail far less often."""
         rng = np.random.default_rng(20250101)
         if not len(sample):
             return cls(np.zeros((1, 1)), [np.zeros((1, 1))], 0.0)
@@ -97,9 +98,10 @@ class Quantiser:
 
     def estimate(self, queries: np.ndarray, number: int, codes: np.ndarray) -> np.ndarray:
         """Cosine of each query to each coded vector of a list, from tables of partial products."""
-        total = np.repeat((queries @ self.lists[number])[:, None], len(codes), 1)
+        total = np.repeat((queries @ self.lists[number]).astype(np.float32)[:, None], len(codes), 1)
         for i, book in enumerate(self.books):
-            total += (queries[:, i * SUBSPACE : (i + 1) * SUBSPACE] @ book.T)[:, codes[:, i]]
+            table = (queries[:, i * SUBSPACE : (i + 1) * SUBSPACE] @ book.T).astype(np.float32)
+            total += np.take(table, codes[:, i], axis=1)
         return total
 
 
@@ -210,8 +212,8 @@ def link_embeddings(
             return nothing
         x, y = (_unit(_matrix(t.column("vector").combine_chunks(), width)) for t in (turn, shelf))
         codes = np.frombuffer(b"".join(shelf.column("codes").to_pylist()), np.uint8).reshape(len(shelf), -1)
-        # The last term is for rounding.
-        near = q.estimate(x, number, codes) + shelf.column("error").to_numpy() >= threshold - 1e-9
+        # Estimates are rounded to 32 bits, hence the small allowance.
+        near = q.estimate(x, number, codes) >= (threshold - 1e-4 - shelf.column("error").to_numpy()).astype(np.float32)
         a, b = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
         left, right = np.nonzero(near[np.ix_(a, b)] & (x[a] @ y[b].T >= threshold))
         left, right = a[left], b[right]
