@@ -13,6 +13,7 @@ import base64
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -80,17 +81,31 @@ def _encoder(tokens: tuple[bytes, ...], pattern: str) -> ChunkedEncoder:
 
     model = sentencepiece.SentencePieceProcessor(model_proto=model_proto(list(tokens)))
     whole = {token: struct.pack("<I", rank) for rank, token in enumerate(tokens)}
-    split = regex.compile(pattern)
+    split, letters = regex.compile(pattern), dict(enumerate(_LETTERS))
+
+    def encode(words: list[str]) -> list[bytes]:
+        """Packed ids of each pre-token."""
+        # One that is itself a token needs no merges.
+        merge = list({w for w in words if w.encode() not in whole})
+        ids = model.encode([w.encode().decode("latin-1").translate(letters) for w in merge], num_threads=1)
+        at = np.cumsum([0, *map(len, ids)]) * 4
+        packed = (np.fromiter(chain.from_iterable(ids), "<u4", at[-1] // 4) - np.uint32(1)).tobytes()
+        merged = {w: packed[a:b] for w, a, b in zip(merge, at.tolist(), at[1:].tolist(), strict=False)}
+        return [merged[w] if w in merged else whole[w.encode()] for w in words]
+
+    def encode_texts(texts: list[str]) -> list[bytes]:
+        words = [split.findall(text) for text in texts]
+        ids = iter(encode(list(chain.from_iterable(words))))
+        return [b"".join(islice(ids, len(own))) for own in words]
 
     def encode_chunks(chunks: list[str]) -> list[bytes]:
-        words = [[w.encode() for w in split.findall(chunk)] for chunk in chunks]
-        # A pre-token that is itself a token needs no merges.
-        merge = list({w for own in words for w in own if w not in whole})
-        found = model.encode(["".join(map(_LETTERS.__getitem__, w)) for w in merge], num_threads=1)
-        merged = {w: (np.array(ids, "<u4") - np.uint32(1)).tobytes() for w, ids in zip(merge, found, strict=True)}
-        return [b"".join(whole.get(w) or merged[w] for w in own) for own in words]
-
-    return ChunkedEncoder(lambda text: encode_chunks([text])[0], encode_chunks)
+        # A pre-token that starts with a blank starts a chunk.
+        words = split.findall("".join(chunks))
+        starts = [i for i, word in enumerate(words) if word[0] == " "]
+        ids = encode(words)
+        return [ids[a] if b == a + 1 else b"".join(ids[a:b]) for a, b in zip(starts, [*starts[1:], len(words)], strict=True)]
+
+    return ChunkedEncoder(encode_texts, encode_chunks)
 
 
 def encode_documents(

@@ -7,37 +7,47 @@ characters, so a text can be cut there and most chunks come from memory.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Callable
 
 _WIDE_GAP = re.compile(r" \s|[^\S ] ")
-_LETTER = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]")
+_LETTERS = frozenset(string.ascii_letters + "".join(map(chr, range(0xC0, 0x100))).replace("×", "").replace("÷", ""))
 
 
 class ChunkedEncoder:
     """Gives the packed ids of whole texts.
 
-    ``encode`` packs the ids of one text. ``encode_chunks`` does so for many
-    chunks, each a blank followed by characters other than blanks. About
-    ``limit`` chunks are remembered at most.
+    ``encode_texts`` packs the ids of any texts. ``encode_chunks`` does so for chunks,
+    each a blank followed by characters other than blanks. Once more than ``limit``
+    chunks are remembered, only those of the latest texts are kept.
     """
 
     def __init__(
-        self, encode: Callable[[str], bytes], encode_chunks: Callable[[list[str]], list[bytes]], limit: int = 600_000
+        self, encode_texts: Callable[[list[str]], list[bytes]], encode_chunks: Callable[[list[str]], list[bytes]], limit: int = 400_000
     ) -> None:
-        self._encode, self._encode_chunks, self._limit = encode, encode_chunks, limit
+        self._encode_texts, self._encode_chunks, self._limit = encode_texts, encode_chunks, limit
         self._seen: dict[str, bytes] = {}
-        self._ends = {mark: encode(mark) for mark in ".,"}
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        if len(self._seen) > self._limit:
-            self._seen.clear()
+    def _learn(self, chunks: list[str]) -> None:
         seen = self._seen
+        # Marks after a letter at the end of a chunk are a pre-token of their own.
+        bare = [chunk.rstrip(string.punctuation) for chunk in chunks]
+        words = [word if word[-1:] in _LETTERS else chunk for word, chunk in zip(bare, chunks, strict=True)]
+        new = list(set(words) - seen.keys())
+        seen.update(zip(new, self._encode_chunks([" " + word for word in new]), strict=True))
+        ended = [(chunk, word) for word, chunk in zip(words, chunks, strict=True) if len(word) < len(chunk)]
+        ends = list({chunk[len(word) :] for chunk, word in ended})
+        marks = dict(zip(ends, self._encode_texts(ends), strict=True))
+        seen.update([(chunk, seen[word] + marks[chunk[len(word) :]]) for chunk, word in ended])
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
         cut = [[t] if _WIDE_GAP.search(t) or t.endswith(" ") else t.split(" ") for t in texts]
-        new = {chunk for chunks in cut for chunk in chunks[1:] if chunk not in seen}
-        # A full stop or comma after a letter is a pre-token of its own.
-        ended = {chunk: chunk[:-1] for chunk in new if chunk[-1:] in self._ends and _LETTER.match(chunk[-2:-1])}
-        bare = list((new - ended.keys()) | {word for word in ended.values() if word not in seen})
-        if bare:
-            seen.update(zip(bare, self._encode_chunks([" " + chunk for chunk in bare]), strict=True))
-        seen.update({chunk: seen[word] + self._ends[chunk[-1]] for chunk, word in ended.items()})
-        return [self._encode(first) + b"".join(map(seen.__getitem__, rest)) for first, *rest in cut]
+        own = set().union(*(chunks[1:] for chunks in cut))
+        if new := own - self._seen.keys():
+            self._learn(list(new))
+        seen = self._seen
+        firsts = self._encode_texts([chunks[0] for chunks in cut])
+        out = [first + b"".join(map(seen.__getitem__, chunks[1:])) for first, chunks in zip(firsts, cut, strict=True)]
+        if len(seen) > self._limit:
+            self._seen = {chunk: seen[chunk] for chunk in own}
+        return out

@@ -116,19 +116,19 @@ def _encoder(tokenizer_json: str) -> tuple[ChunkedEncoder, int]:
     opens = np.zeros(size, bool)
     opens[[i for token, i in tokenizer.get_vocab(True).items() if token.startswith("Ġ")]] = True
 
-    def encode(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, f"<u{width}").tobytes()
+    def encode_texts(texts: list[str]) -> list[bytes]:
+        return [np.array(tokenizer.encode(text, add_special_tokens=False).ids, f"<u{width}").tobytes() for text in texts]
 
     def encode_chunks(chunks: list[str]) -> list[bytes]:
-        # One call for all: a token that starts with a blank starts a chunk.
+        # A few hundred in one call: a token that starts with a blank starts a chunk.
         out = []
-        for i in range(0, len(chunks), 2000):
-            ids = np.array(tokenizer.encode("".join(chunks[i : i + 2000]), add_special_tokens=False).ids, f"<u{width}")
-            at = [*np.flatnonzero(opens[ids]).tolist(), len(ids)]
-            out += [ids[a:b].tobytes() for a, b in zip(at, at[1:], strict=False)]
+        for i in range(0, len(chunks), 200):
+            ids = np.array(tokenizer.encode("".join(chunks[i : i + 200]), add_special_tokens=False).ids, f"<u{width}")
+            at, packed = [*(np.flatnonzero(opens[ids]) * width).tolist(), len(ids) * width], ids.tobytes()
+            out += [packed[a:b] for a, b in zip(at, at[1:], strict=False)]
         return out
 
-    return ChunkedEncoder(encode, encode_chunks), width
+    return ChunkedEncoder(encode_texts, encode_chunks), width
 
 
 def write_token_files(
