@@ -23,7 +23,7 @@ class ChunkedEncoder:
     """
 
     def __init__(
-        self, encode_texts: Callable[[list[str]], list[bytes]], encode_chunks: Callable[[list[str]], list[bytes]], limit: int = 400_000
+        self, encode_texts: Callable[[list[str]], list[bytes]], encode_chunks: Callable[[list[str]], list[bytes]], limit: int = 200_000
     ) -> None:
         self._encode_texts, self._encode_chunks, self._limit = encode_texts, encode_chunks, limit
         self._seen: dict[str, bytes] = {}
