@@ -16,30 +16,40 @@ from lethe.llm.frames import spare_name
 from lethe.operators.sizing import broadcast_if_small, materialize
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``ids``; rows without one stay."""
-    return docs.join(broadcast_if_small(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
-
-
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a model learnt from ``labels`` scores at least 0.5."""
+    """Documents that a model learnt from ``labels`` scores at least 0.5. A NULL text is
+    scored as an empty one; equal texts stay or go together."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(model.score(F.col("text")) >= 0.5)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    return _without(docs, materialize(jaccard.link_documents(docs).where("component_id < doc_id")))
+    """One document of each group of near duplicates, exact copies included.
+
+    Rows are told apart by a number of their own, so that ids may be NULL or repeat:
+    of equal rows one stays, and another text under the id of a copy stays too. So do
+    all texts without words.
+    """
+    key = spare_name(docs, "row_number")
+    numbered = materialize(docs.withColumn(key, F.monotonically_increasing_id()))
+    linked = jaccard.link_documents(numbered, id_col=key)
+    copies = materialize(linked.where(F.col("component_id") < F.col(key)).select(key))
+    return numbered.join(broadcast_if_small(copies), key, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of ``benchmark``."""
+    """Documents that hold no item of ``benchmark``. NULL and empty texts stay, and so do
+    other texts under the id of one that leaks; equal rows stay or go together."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, materialize(decontaminate.find_benchmark_items(docs, items)))
+    key = spare_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.struct(F.col("doc_id").isNull().alias("none"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text")))
+    leaks = materialize(decontaminate.find_benchmark_items(keyed, items, id_col=key).select(key).distinct())
+    return keyed.join(broadcast_if_small(leaks), key, "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, with personal data and the terms that reveal it generalised."""
+    """Every document, with personal data and the terms that reveal it generalised. NULL
+    texts stay NULL, and repeated rows are all kept."""
     found = pii.find_personal_data(docs).where(F.size("spans") > 0).distinct()
     own_id, own_hash, spans = (spare_name(docs, name) for name in ("found_id", "found_hash", "spans"))
     found = broadcast_if_small(materialize(found.toDF(own_id, own_hash, spans)))
@@ -51,7 +61,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document, one row for each; NULL and empty texts have none."""
     return byte_bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
 
