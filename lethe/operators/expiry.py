@@ -34,11 +34,16 @@ from lethe.functions.time import (
     cutoff_epoch_column,
     cutoff_epoch_literal,
     cutoff_literal,
+    utc_day,
+    utc_day_of_epoch,
 )
 from lethe.operators import sizing
 from lethe.operators.sizing import broadcast_if_small, join_side
 from lethe.sources.tables import TENANT_KEY, FactSpec
 
+# Last epoch second of year 9999; later times have no calendar day.
+LAST_SECOND = 253402300799
+
 # Column names of the per-key join side; they never clash with fact columns.
 K_KEY, K_DAYS, K_RULE, K_CUTOFF, K_EPOCH = "_k_key", "_k_days", "_k_rule", "_k_cutoff", "_k_epoch"
 
@@ -122,6 +127,14 @@ def can_expire(spec: FactSpec, as_of: datetime, min_days: int | None) -> Column:
     return t <= (cutoff_epoch_literal if spec.epoch else cutoff_literal)(as_of, min_days)
 
 
+def event_day(spec: FactSpec) -> Column:
+    """UTC calendar date of a row's time; NULL without a time or after year 9999."""
+    t = F.col(spec.time_col)
+    if spec.epoch:
+        return F.when(t <= F.lit(LAST_SECOND), utc_day_of_epoch(t))
+    return F.when(t < F.timestamp_seconds(F.lit(LAST_SECOND + 1)), utc_day(t))
+
+
 def _match(spec: FactSpec) -> Column:
     t = F.col(spec.time_col)
     age = t <= F.col(K_EPOCH) if spec.epoch else t <= F.col(K_CUTOFF)

@@ -24,10 +24,8 @@ from lethe.functions.time import (
     cutoff_literal,
     epoch_micros,
     epoch_seconds,
-    utc_day,
-    utc_day_of_epoch,
 )
-from lethe.operators.expiry import Retention, can_expire
+from lethe.operators.expiry import Retention, can_expire, event_day
 from lethe.operators.files import (
     DEFAULT_LOG_DIR,
     DEFAULT_LOG_GLOB,
@@ -45,9 +43,6 @@ from lethe.sources.tables import FACT_SPECS, FACTS, TENANT_KEY, FactSpec
 
 PATH_SPECS = tuple(s for s in FACT_SPECS if s.path_cols)
 
-# Last epoch second of year 9999; later times have no calendar day here.
-LAST_EPOCH_SECOND = 253402300799
-
 
 def _path(spec: FactSpec):
     if len(spec.path_cols) == 2:
@@ -245,13 +240,7 @@ def day_partition_impact(run: RetentionRun) -> DataFrame:
     """``(target, day, rows, expired, emptied)`` per table and UTC day of its time."""
     parts = []
     for spec in FACT_SPECS:
-        t = _time_of(spec)
-        if spec.epoch:
-            day = F.when(t <= F.lit(LAST_EPOCH_SECOND), utc_day_of_epoch(t))
-        else:
-            day = F.when(t <= cutoff_literal(datetime(9999, 12, 31, 23, 59, 59, 999999, tzinfo=timezone.utc), 0),
-                         utc_day(t))
-        parts.append(run.flagged(spec.table).select(F.lit(spec.table).alias("target"), day.alias("day"), "expired"))
+        parts.append(run.flagged(spec.table).select(F.lit(spec.table).alias("target"), event_day(spec).alias("day"), "expired"))
     return (
         union_all(parts).groupBy("target", "day")
         .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("expired").cast("bigint")).alias("expired"))

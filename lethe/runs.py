@@ -12,7 +12,7 @@ UTC, so instants and UTC days print as they are stored.
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lethe.functions.time import DEFAULT_AS_OF
 from lethe.operators import expiry, files, scope
 from lethe.operators.expiry import Retention
-from lethe.plans import apply, audit, jobs, lost_tenants, policy, policy_change, reports
+from lethe.plans import apply, audit, by_day, jobs, lost_tenants, policy, policy_change, reports
 from lethe.plans.run import RetentionRun
 from lethe.sources import sinks
 from lethe.sources.tables import CDR, FACTS, MESSAGES, RECORDINGS, load_tables, table_counts
@@ -215,6 +215,31 @@ def retention_apply(spark, source):
     return apply.apply_run(_policy_run(spark, source), sinks.fresh_dir(spark, "apply"))
 
 
+def retention_apply_by_day(spark, source):
+    """The policy run on catalog tables partitioned by day: only days that lose rows change."""
+    t, place = _tables(spark, source), sinks.fresh_dir(spark, "by-day")
+    names = by_day.store_tables({table: t[table] for table in FACTS}, f"{place}/tables")
+    return by_day.apply_by_day(t, names, AS_OF, f"{place}/run")
+
+
+def incremental_retention(spark, source):
+    """Seven daily runs from 2024-12-26 while call records arrive: each judges only what
+    is new or newly due, and the last leaves what one full run would leave."""
+    t, place = _tables(spark, source), sinks.fresh_dir(spark, "incremental")
+    names = by_day.store_tables({table: t[table].where(F.lit(False)) for table in FACTS}, f"{place}/tables")
+    reports_by_day, before, stored = [], None, F.col("insert_date")
+    for n in range(7):
+        as_of = datetime.combine(date(2024, 12, 26) + timedelta(days=n), time(), timezone.utc)
+        since = F.lit(True) if n == 0 else stored > F.lit(as_of - timedelta(days=1))
+        arrivals = {CDR.table: t[CDR.table].where((stored <= F.lit(as_of)) & since)}
+        if n == 0:
+            arrivals |= {table: t[table] for table in FACTS if table != CDR.table}
+        out = f"{place}/{as_of.date()}"
+        reports_by_day.append((as_of.date(), by_day.apply_arrivals(t, names, arrivals, as_of, out, before)))
+        before = out
+    return by_day.run_history(reports_by_day)
+
+
 def file_manifest(spark, source):
     """The policy run's combined file manifest, persisted before any row is purged."""
     run = _policy_run(spark, source)

@@ -107,10 +107,10 @@ def committed(spark: SparkSession, location: str) -> bool:
     return _exists(spark, posixpath.join(location.rstrip("/"), "_SUCCESS"))
 
 
-def _write_once(df: DataFrame, target: str, resume: bool) -> DataFrame:
-    """Write ``df`` at ``target`` and read it back.
+def write_once(df: DataFrame, target: str, resume: bool = False, by: str | None = None) -> str:
+    """Write ``df`` at ``target``, in folders by the column ``by`` if given, and return the place.
 
-    With ``resume``, a table that an earlier attempt committed is read back
+    With ``resume``, a table that an earlier attempt committed is kept
     instead. What an attempt left half-written is never touched: the next one
     writes beside it, at ``target-2`` and so on.
     """
@@ -119,8 +119,14 @@ def _write_once(df: DataFrame, target: str, resume: bool) -> DataFrame:
         number += 1
         place = f"{target.rstrip('/')}-{number}"
     if not (resume and committed(spark, place)):
-        df.write.mode("errorifexists").parquet(place)
-    return spark.read.parquet(place)
+        # Rebalancing gives most folders one file and splits the largest.
+        writer = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
+        writer.mode("errorifexists").parquet(place)
+    return place
+
+
+def _write_once(df: DataFrame, target: str, resume: bool) -> DataFrame:
+    return df.sparkSession.read.parquet(write_once(df, target, resume))
 
 
 def apply_purge(survivors: DataFrame, target: str, sources=None, resume: bool = False) -> DataFrame:
