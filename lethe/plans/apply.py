@@ -17,17 +17,17 @@ import posixpath
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lethe.operators.expiry import Retention
+from lethe.operators.expiry import Retention, with_expiry_flag
 from lethe.operators.files import log_manifest
 from lethe.operators.scope import tenant_scope
 from lethe.plans import jobs
 from lethe.plans.policy import checked_rules, validate_policies
-from lethe.plans.run import FAMILIES, REPORT_TARGETS, RetentionRun, complete_report
+from lethe.plans.run import FAMILIES, REPORT_TARGETS, RetentionRun
 from lethe.sources.sinks import BalanceError, apply_purge, write_manifest
-from lethe.sources.tables import FACT_SPECS, declared_schema
+from lethe.sources.tables import FACT_SPECS, FACTS, declared_schema
 
 
 def _at(out_dir: str, name: str) -> str:
@@ -37,19 +37,27 @@ def _at(out_dir: str, name: str) -> str:
 def write_survivors(run: RetentionRun, table: str, out_dir: str, resume: bool = False) -> dict:
     """Write one table's survivors and return its row balance.
 
-    The balance is checked against the written table read back; a table
-    whose balance does not hold raises :class:`BalanceError`. With ``resume``,
-    a table an earlier attempt committed is kept (and checked the same way).
+    Rows in and expired rows are counted by the pass that writes, and checked against
+    the written table read back; a table whose balance does not hold raises
+    :class:`BalanceError`. With ``resume``, a table an earlier attempt committed is
+    kept, so its input is counted again for the same check.
     """
-    counts = run.flagged(table).agg(
-        F.count(F.lit(1)).alias("rows_in"), F.sum(F.col("expired").cast("long")).alias("expired")
-    ).first()
-    rows_in, expired = int(counts["rows_in"]), int(counts["expired"] or 0)
-    written = apply_purge(run.survivors(table), _at(out_dir, table), resume=resume)
+    expired = "_expired"
+    marked = with_expiry_flag(run.tables[table], FACTS[table], run.retention, expired)
+    totals = F.count(F.lit(1)).alias("rows_in"), F.count_if(expired).alias("expired")
+    if resume:
+        counts = marked.agg(*totals).first().asDict()
+    else:
+        seen = Observation()
+        marked = marked.observe(seen, *totals)
+    written = apply_purge(marked.where(~F.col(expired)).drop(expired), _at(out_dir, table), resume=resume)
     kept = written.count()
-    if rows_in != expired + kept:
-        raise BalanceError(f"{table}: {rows_in} rows in, {expired} expired, {kept} written")
-    return {"target": table, "rows_in": rows_in, "expired": expired, "kept": kept}
+    if not resume:
+        counts = seen.get
+    rows_in, gone = (int(counts.get(name) or 0) for name in ("rows_in", "expired"))
+    if rows_in != gone + kept:
+        raise BalanceError(f"{table}: {rows_in} rows in, {gone} expired, {kept} written")
+    return {"target": table, "rows_in": rows_in, "expired": gone, "kept": kept}
 
 
 def apply_run(run: RetentionRun, out_dir: str, resume: bool = False) -> DataFrame:
@@ -69,34 +77,38 @@ def apply_run(run: RetentionRun, out_dir: str, resume: bool = False) -> DataFram
 
 
 def applied_report(run: RetentionRun, out_dir: str, resume: bool = False) -> DataFrame:
-    """Apply a policy run and report what it removed: ``(target, expired)``.
+    """Apply a policy run family by family and report what it removed: ``(target, expired)``.
 
-    The manifest is persisted first and gives the files of each family; the
-    row balance of the written survivors gives the rows of each table. A family
-    whose tables cannot be written does not stop the others. ``out_dir/status``
-    records ``(family, status)``, and a failure is raised once it is written.
+    Each family has a manifest of its own at ``out_dir/manifest/family=<family>``, and all
+    are written before any row is purged. A family whose manifest or tables cannot be
+    written keeps its rows and does not stop the others. ``out_dir/status`` records
+    ``(family, status)`` for all of them, and a failure is raised once it is written.
     """
-    manifest = write_manifest(run.file_manifest(), _at(out_dir, "manifest"), resume=resume)
-    spark = manifest.sparkSession
+    run.retention.keys()  # shared by all families
+    faults = {}
 
-    def attempt(spec):
+    def attempt(family: str, step, *args):
         try:
-            return write_survivors(run, spec.table, out_dir, resume=resume)
+            return step(*args)
         except Exception as error:
-            return error
+            faults.setdefault(family, error)
+
+    def list_files(family: str) -> int:
+        return write_manifest(run.family_files(family), _at(out_dir, f"manifest/family={family}"), resume=resume).count()
 
     with ThreadPoolExecutor(max_workers=len(FACT_SPECS)) as pool:
-        results = list(pool.map(attempt, FACT_SPECS))
-    faults = {spec.family: error for spec, error in zip(FACT_SPECS, results) if isinstance(error, Exception)}
+        counted = dict(zip(FAMILIES, pool.map(lambda f: attempt(f, list_files, f), FAMILIES), strict=True))
+        ready = [spec for spec in FACT_SPECS if spec.family not in faults]
+        balances = pool.map(lambda s: attempt(s.family, write_survivors, run, s.table, out_dir, resume), ready)
+        rows = {b["target"]: b["expired"] for b in balances if b}
     status = [(family, f"failed: {faults[family]}"[:500] if family in faults else "ok") for family in FAMILIES]
+    spark = run.tables["v_domains"].sparkSession
     spark.createDataFrame(status, "family string, status string").coalesce(1).write.parquet(
         _at(out_dir, f"status/attempt={uuid.uuid4().hex}")
     )
     if faults:
         raise RuntimeError(f"families not applied: {', '.join(sorted(faults))}") from next(iter(faults.values()))
-    rows = spark.createDataFrame([(r["target"], r["expired"]) for r in results], "target string, expired bigint")
-    files = manifest.groupBy(F.col("family").alias("target")).agg(F.count("*").alias("expired"))
-    return complete_report(rows.unionByName(files), REPORT_TARGETS)
+    return spark.createDataFrame([(t, (rows | counted)[t]) for t in REPORT_TARGETS], "target string, expired bigint")
 
 
 def calls_cleanup(tables: dict, retention: Retention, out_dir: str) -> DataFrame:

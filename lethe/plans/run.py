@@ -79,25 +79,26 @@ class RetentionRun:
     def log_files(self) -> DataFrame:
         return log_manifest(self.tables["file_inventory"], self.log_days, self.as_of, self.log_dir, self.log_glob)
 
-    def file_manifest(self) -> DataFrame:
-        """``(family, host, path)``: every file the run removes, once per family.
+    def family_files(self, family: str) -> DataFrame:
+        """Distinct ``(host, path)`` of the files that a family's run removes.
 
         Calls and fax entries are paths named by rows (no host); voicemail and
-        log entries are listed files with their host. The families are
-        de-duplicated together, once, after a map-side partial de-duplication.
+        log entries are listed files with their host.
         """
-        null_host = F.lit(None).cast("string").alias("host")
-        listed = lambda df, fam: df.select(F.lit(fam).alias("family"), "host",
-                                           join_path(F.col("dir"), F.col("name")).alias("path"))
-        named = [
-            jobs.expired_paths(self.tables, FACTS[table], self.retention)
-            .select(F.lit(FACTS[table].family).alias("family"), null_host, "path")
-            for table in ("v_call_recordings", "v_xml_cdr", "v_fax_files")
-        ]
-        matches = jobs.voicemail_matches(self.tables, self.retention, self.voicemail_root)
-        logs = log_manifest(self.tables["file_inventory"], self.log_days, self.as_of, self.log_dir,
-                            self.log_glob, distinct=False)
-        return union_all(named + [listed(matches, "voicemail"), listed(logs, "logs")]).distinct()
+        if family in ("calls", "fax"):
+            named = [jobs.expired_paths(self.tables, spec, self.retention)
+                     for spec in FACT_SPECS if spec.family == family and spec.path_cols]
+            return union_all(named).select(F.lit(None).cast("string").alias("host"), "path").distinct()
+        if family == "voicemail":
+            listed = jobs.voicemail_matches(self.tables, self.retention, self.voicemail_root)
+        else:
+            listed = log_manifest(self.tables["file_inventory"], self.log_days, self.as_of, self.log_dir,
+                                  self.log_glob, distinct=False)
+        return listed.select("host", join_path(F.col("dir"), F.col("name")).alias("path")).distinct()
+
+    def file_manifest(self) -> DataFrame:
+        """``(family, host, path)``: every file the run removes, once per family."""
+        return union_all([self.family_files(f).select(F.lit(f).alias("family"), "host", "path") for f in FAMILIES])
 
     # Report ---------------------------------------------------------------
 

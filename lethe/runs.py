@@ -200,8 +200,10 @@ def policy_change_impact(spark, source):
     )
     edited = t["policy_tiers"].unionByName(added, allowMissingColumns=True)
     new = RetentionRun({**t, "policy_tiers": edited}, AS_OF)
-    for rule in policy_change.rejected_rules(new).orderBy("rule_id").limit(20).collect():
-        logging.getLogger(__name__).warning("rule %s is not applied: %s", rule["rule_id"], rule["status"])
+    rejected = sinks.fresh_dir(spark, "rejected-rules")
+    count = sinks.write_manifest(policy_change.rejected_rules(new), rejected).count()
+    if count:
+        logging.getLogger(__name__).warning("%s rules are not applied; %s says why", count, rejected)
     return policy_change.policy_change_impact(RetentionRun(t, AS_OF), new)
 
 
@@ -259,6 +261,14 @@ def delete_files_dry_run(spark, source):
     return sinks.removal_plan(manifest, run.tables["file_inventory"])
 
 
+def removal_work_lists(spark, source):
+    """The files a policy run removes, in lists of 1000 for each media server; removes nothing."""
+    run, place = _policy_run(spark, source), sinks.fresh_dir(spark, "work-lists")
+    manifest = sinks.write_manifest(run.file_manifest(), f"{place}/manifest")
+    plan = sinks.removal_plan(manifest, run.tables["file_inventory"])
+    return sinks.write_work_lists(sinks.work_lists(plan, 1000), f"{place}/lists")
+
+
 # Rules and scopes -------------------------------------------------------------
 
 def validate_policies(spark, source):

@@ -14,12 +14,14 @@ from __future__ import annotations
 import os
 import socket
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 LISTING_SCHEMA = "host string, dir string, name string, is_file boolean, is_link boolean, size_bytes bigint, mtime timestamp"
 
+BATCH_ENTRIES = 10_000
 _ARROW_SCHEMA = pa.schema([
     ("host", pa.string()),
     ("dir", pa.string()),
@@ -55,14 +57,12 @@ def _entries(folder: str, host: str) -> Iterator[tuple]:
 
 def _list_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     host = socket.gethostname()
-    for batch in batches:
-        rows = []
-        for folder in batch.column("dir").to_pylist():
-            if folder:
-                rows.extend(_entries(folder, host))
-        columns = list(zip(*rows)) if rows else [[] for _ in _ARROW_SCHEMA]
+    folders = (folder for batch in batches for folder in batch.column("dir").to_pylist() if folder)
+    entries = chain.from_iterable(_entries(folder, host) for folder in folders)
+    # A folder may hold millions of files: only so many are held at a time.
+    while rows := list(islice(entries, BATCH_ENTRIES)):
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(col), type=field.type) for col, field in zip(columns, _ARROW_SCHEMA)],
+            [pa.array(column, type=field.type) for column, field in zip(zip(*rows, strict=True), _ARROW_SCHEMA, strict=True)],
             schema=_ARROW_SCHEMA,
         )
 

@@ -25,10 +25,12 @@ import os
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+# Parts in which one host's files are numbered.
+WORK_PARTS = 4096
 DEFAULT_ROOTS = ("/var/lib/freeswitch", "/var/log/freeswitch")
 
 
@@ -184,3 +186,28 @@ def removal_plan(manifest: DataFrame, files: DataFrame, roots=DEFAULT_ROOTS) ->
     return entries.join(listed, same_file & on_host, "left").select(
         "family", host.alias("host"), "path", status.alias("status")
     ).distinct()
+
+
+def work_lists(plan: DataFrame, files_per_list: int) -> DataFrame:
+    """``(host, path, list)`` for each file that ``plan`` (see :func:`removal_plan`) would delete.
+
+    Lists are numbered from 1 on each host, and all but the last hold exactly
+    ``files_per_list`` files. The same files always make the same lists. A host's files
+    are numbered in parts by a hash of their path; only the sizes of the parts, a
+    bounded number for each host, are added up in one place.
+    """
+    files = plan.where("status = 'would_delete'").select("host", "path").distinct()
+    files = files.withColumn("part", F.pmod(F.xxhash64("path"), F.lit(WORK_PARTS)))
+    before = Window.partitionBy("host").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = files.groupBy("host", "part").agg(F.count("*").alias("files"))
+    offsets = sizes.select("host", "part", F.coalesce(F.sum("files").over(before), F.lit(0)).alias("offset"))
+    within = F.row_number().over(Window.partitionBy("host", "part").orderBy("path"))
+    place = F.col("offset") + within - 1
+    number = (place - F.pmod(place, F.lit(files_per_list))) / files_per_list + 1
+    return files.join(offsets, ["host", "part"]).select("host", "path", number.cast("bigint").alias("list"))
+
+
+def write_work_lists(lists: DataFrame, target: str) -> DataFrame:
+    """Store work lists, each in a folder ``host=<host>/list=<number>`` of its own, and read them back."""
+    lists.repartition("host", "list").write.partitionBy("host", "list").parquet(target)
+    return lists.sparkSession.read.schema(lists.schema).parquet(target).select(*lists.columns)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from lethe.functions.time import utc_day, utc_day_of_epoch
-from lethe.plans.apply import applied_report
+from lethe.plans import jobs
+from lethe.plans.apply import applied_report, write_survivors
 from lethe.plans.policy import validate_policies
 from lethe.plans.run import RetentionRun
+from lethe.sources import sinks
 from lethe.sources.tables import FACT_SPECS, SchemaMismatch, declared_schema, load_tables
 from lethe.streaming.jobs import stream_table
 
@@ -62,3 +64,46 @@ def test_streams_keep_extra_columns_and_refuse_missing_ones(spark, tmp_path):
     assert "extra" in stream_table(spark, str(tmp_path / "a"), "v_xml_cdr").columns
     with pytest.raises(SchemaMismatch):
         stream_table(spark, str(tmp_path / "b"), "v_xml_cdr")
+
+
+def test_a_family_without_a_manifest_keeps_its_rows(spark, tmp_path, monkeypatch):
+    run, out = RetentionRun(load_tables(spark, data_dir("sf0.001"))), str(tmp_path / "out")
+
+    def broken(*args):
+        raise OSError("the listing cannot be read")
+
+    monkeypatch.setattr(jobs, "voicemail_matches", broken)
+    with pytest.raises(RuntimeError, match="not applied: voicemail$"):
+        applied_report(run, out)
+    status = dict(spark.read.parquet(f"{out}/status").select("family", "status").collect())
+    assert status.pop("voicemail") == "failed: the listing cannot be read" and status == {"calls": "ok", "fax": "ok", "logs": "ok"}
+    assert not os.path.exists(f"{out}/v_voicemail_messages")
+    for table in ("v_call_recordings", "v_xml_cdr", "v_fax_files", "v_fax_logs"):
+        assert spark.read.parquet(f"{out}/{table}").count() == run.survivors(table).count()
+    monkeypatch.undo()
+    assert dict(applied_report(run, out, resume=True).collect()) == dict(run.report().collect())
+
+
+def test_rows_are_counted_while_they_are_written(spark, tmp_path):
+    tables = load_tables(spark, data_dir("sf0.001"))
+    tables["v_fax_logs"] = tables["v_fax_logs"].where("false")
+    run = RetentionRun(tables)
+    assert write_survivors(run, "v_fax_logs", str(tmp_path)) == {"target": "v_fax_logs", "rows_in": 0, "expired": 0, "kept": 0}
+    found = write_survivors(run, "v_fax_files", str(tmp_path))
+    assert found["rows_in"] == tables["v_fax_files"].count() and found["expired"] == run.expired("v_fax_files").count() > 0
+
+
+def test_work_lists_hold_every_file_once(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sinks, "WORK_PARTS", 5)
+    plan = [("calls", f"h{i % 7 // 6}", f"/r/{i}", "would_delete") for i in range(103)]
+    plan += [("fax", *plan[3][1:]), ("calls", "h0", "/r/x", "refused"), ("calls", None, "/r/y", "missing")]
+    df = spark.createDataFrame(plan, "family string, host string, path string, status string")
+    lists = sinks.write_work_lists(sinks.work_lists(df, 10), str(tmp_path / "lists"))
+    found = [tuple(r) for r in lists.collect()]
+    assert sorted(f[:2] for f in found) == sorted({p[1:3] for p in plan if p[3] == "would_delete"})
+    for host in ("h0", "h1"):
+        numbers = [n for h, _, n in found if h == host]
+        assert [numbers.count(n) for n in range(1, max(numbers))] == [10] * (max(numbers) - 1) and 1 <= numbers.count(max(numbers)) <= 10
+    assert sorted(found) == sorted(map(tuple, sinks.work_lists(df.orderBy("path"), 10).collect()))
+    one = spark.read.parquet(str(tmp_path / "lists" / "host=h0" / "list=2"))
+    assert one.count() == 10
