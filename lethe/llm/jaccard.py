@@ -210,13 +210,15 @@ def _shared_segments(texts: DataFrame, common: np.ndarray, times: np.ndarray, pa
             for piece in pieces(batch):
                 names += [offered_segments(s, common, times) for s in shingle_sets(piece.column("text").to_pylist())]
             owner, segment = np.repeat(ids, [len(n) for n in names]), np.concatenate(names)
+            if not len(segment):
+                continue
             part = (segment % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            packed = [(segment[o].tobytes(), owner[o].tobytes()) for o in np.split(order, cuts[1:-1])]
+            # Only parts that this batch has segments for: never more rows than segments.
+            own, first = np.unique(part[order], return_index=True)
+            packed = [(segment[o].tobytes(), owner[o].tobytes()) for o in np.split(order, first[1:])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(parts), pa.int64()), *(pa.array(x, pa.binary()) for x in zip(*packed, strict=True))],
-                ["part", "segments", "ids"],
+                [pa.array(own), *(pa.array(x, pa.binary()) for x in zip(*packed, strict=True))], ["part", "segments", "ids"]
             )
 
     def group(rows: pa.Table) -> pa.Table:

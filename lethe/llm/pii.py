@@ -104,12 +104,15 @@ _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 def find_personal_data(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 60, disclosure: float = 0.8,
+    certainty: float = 0.15,
 ) -> DataFrame:
     """Personal data in every whole text: ``id_col``, ``text_hash`` and ``spans``, an
     array of ``(start, kind, end)`` in code points, end exclusive; ``kind`` is the
     place in :data:`KINDS`.
 
-    Terms within ``reach`` characters of an entity are judged, and one that reveals it
+    Terms within ``reach`` characters of an entity are judged. One reveals it that gives a
+    share of ``disclosure`` of the information in it, and that stands in a text with it at
+    least with the probability ``certainty``, however many texts there are. Such a term
     is marked at every place in every text, also where the entity is missing. One row
     for each input row, repeated rows included; NULL and empty texts have an empty array.
     """
@@ -154,10 +157,11 @@ def find_personal_data(
     terms = words.groupBy("term").agg(F.count("*").alias("n_term")).join(broadcast_if_small(pairs.select("term").distinct()), "term")
     usual = F.col("n_entity") / found.count()
     # Information that a term gives about an entity, as a share of what there is to give.
-    gained = F.log((F.col("together") + usual) / (F.col("n_term") + 1) / usual)
+    likely = (F.col("together") + usual) / (F.col("n_term") + 1)
+    gained = F.log(likely / usual)
     revealing = (
         pairs.join(broadcast_if_small(materialize(terms)), "term").join(broadcast_if_small(materialize(alone)), "entity")
-        .where(gained >= -disclosure * F.log(usual)).where(gained > 0).select("term").distinct()
+        .where(gained >= -disclosure * F.log(usual)).where((gained > 0) & (likely >= certainty)).select("term").distinct()
     )
     holders = words.join(broadcast_if_small(materialize(revealing)), "term").groupBy("id", "text_hash").agg(
         F.collect_set("term").alias("terms")

@@ -5,7 +5,8 @@ token, an access key id and a long hexadecimal string. Credentials often come
 in parts, though: an account name here, its secret there, the server it opens a
 line further. Such parts are weak evidence each, so they are linked by an
 interval join: a weak part is reported only if a part that completes it starts
-within ``reach`` characters in the same document.
+within ``reach`` characters in the same document. What lies inside an account name or
+a URL is a piece of it and completes nothing, or every long URL would complete itself.
 """
 
 from __future__ import annotations
@@ -76,8 +77,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     before = Window.partitionBy("key").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
     alone = is_kind(lambda k: k[3])
     secret = is_kind(lambda k: k[1] == "secret")
+    weak_holder = is_kind(lambda k: not k[3] and k[1] != "secret")
+    held = secret & F.coalesce(F.max(F.when(weak_holder, F.col("end"))).over(before) > F.col("start"), F.lit(False))
+    placed = placed.withColumn("held", held).where(alone | ~F.col("held"))
     inside = F.coalesce(F.max(F.when(alone, F.col("end"))).over(before) > F.col("start"), F.lit(False))
-    completed = F.when(secret, F.count_if(~secret).over(near) > 0).otherwise(F.count_if(secret).over(near) > 0)
+    completed = F.when(secret, F.count_if(~secret).over(near) > 0).otherwise(F.count_if(secret & ~F.col("held")).over(near) > 0)
     reported = (
         placed.withColumns({"alone": alone, "linked": ~inside & completed}).where("alone or linked")
         .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("spans"))

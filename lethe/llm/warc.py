@@ -16,6 +16,7 @@ import posixpath
 import uuid
 import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -43,8 +44,8 @@ def _record(key: int | None, url: str | None, payload: bytes, refers_to: int | N
     """One gzip member with a response record, or a revisit if ``refers_to`` is set."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
-    # A line break in a URL would end its header.
-    target = "".join(c for c in url or "" if c.isprintable())
+    # A line break in a URL would end its header, so what no URL may hold is percent-encoded.
+    target = "".join(c if c.isprintable() and c != " " else quote(c) for c in url or "")
     fields = [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
         ("WARC-Record-ID", f"<{_KEY}{'' if key is None else key}>"),
@@ -90,10 +91,11 @@ def write_warc(
 
         def close() -> None:
             out.close()
-            # Another attempt at this task may have left the same bytes here.
-            if store.get_file_info(final).type != fs.FileType.NotFound:
-                store.delete_file(final)
-            store.move(temporary, final)
+            # Another attempt at this task may have finished the same bytes already; they stay.
+            if store.get_file_info(final).type == fs.FileType.NotFound:
+                store.move(temporary, final)
+            else:
+                store.delete_file(temporary)
             done.append({"name": posixpath.basename(final), "records": records, "bytes": size})
 
         for batch in batches:
