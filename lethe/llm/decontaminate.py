@@ -39,6 +39,7 @@ class _Size:
     """Items of up to ``length`` shingles, and their minima by hash function, sorted."""
 
     length: int
+    bits: int
     values: list[np.ndarray]
     items: list[np.ndarray]
     seen: list[np.ndarray]
@@ -60,13 +61,14 @@ class ItemIndex:
         for length, items in sorted(by_size.items()):
             joined = np.concatenate([self.shingles[i] for i in items])
             starts = np.cumsum([0, *(len(self.shingles[i]) for i in items[:-1])])
-            size = _Size(length, [], [], [])
+            # At most one window in 32 passes by chance; the tables of all hash functions stay small.
+            size = _Size(length, len(items).bit_length() + 5, [], [], [])
             for values in _minima(joined, starts):
                 order = np.argsort(values)
                 size.values.append(values[order])
                 size.items.append(np.array(items)[order])
-                seen = np.zeros(1 << 20, bool)  # by the high bits, to pass over most windows quickly
-                seen[values >> np.uint64(44)] = True
+                seen = np.zeros(1 << size.bits, bool)  # by the high bits, to pass over most windows quickly
+                seen[values >> np.uint64(64 - size.bits)] = True
                 size.seen.append(seen)
             self.sizes.append(size)
 
@@ -84,7 +86,7 @@ class ItemIndex:
             alone = np.append(owner[1:] != owner[:-1], True)  # a text's last block has none after it
             for n, low in enumerate(_minima(names, starts)):
                 windows = np.where(alone, low, np.minimum(low, np.append(low[1:], low[-1:])))
-                hits = np.flatnonzero(size.seen[n][windows >> np.uint64(44)])
+                hits = np.flatnonzero(size.seen[n][windows >> np.uint64(64 - size.bits)])
                 values, items = size.values[n], size.items[n]
                 left = np.searchsorted(values, windows[hits], "left")
                 right = np.searchsorted(values, windows[hits], "right")

@@ -34,7 +34,7 @@ SHINGLE_WORDS = 5
 # Shingles remembered as common. The number affects which segments are offered, never the links found.
 COMMON_SHINGLES = 200_000
 # Offered segments that one task groups at a time.
-GROUP_SEGMENTS = 1_500_000
+GROUP_SEGMENTS = 500_000
 # Members of a small segment, and texts in a block of a large group. Neither affects the links found.
 SMALL_SEGMENT = 8
 BLOCK_TEXTS = 512
