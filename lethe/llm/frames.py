@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Bytes of text worked on at once inside a task; a longer single text goes alone.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 
 
 def keyed_text(df: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -179,11 +179,15 @@ def _summaries(source: DataFrame) -> DataFrame:
         for batch in batches:
             sizes, names, held = [], [], []
             for piece in pieces(batch):
-                for own in shingle_sets(piece.column("text").to_pylist()):
+                sets = shingle_sets(piece.column("text").to_pylist())
+                for own in sets:
                     sizes.append(len(own))
                     names.append(f"{int(mix(own).sum()):x}.{int(mix(own ^ np.uint64(1)).sum()):x}" if len(own) else None)
-                    held.append(own)
-            seen, times = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.uint64), np.zeros(0))
+                # Single occurrences in a piece are dropped at once, so that a batch holds little.
+                seen, times = np.unique(np.concatenate(sets), return_counts=True)
+                held.append((seen[times > 1], times[times > 1]))
+            seen, at = np.unique(np.concatenate([s for s, _ in held] or [np.zeros(0, np.uint64)]), return_inverse=True)
+            times = np.bincount(at, np.concatenate([t for _, t in held] or [np.zeros(0)]), len(seen)).astype(np.int64)
             often = times >= 3
             common = [list(zip(seen[often].view(np.int64).tolist(), times[often].tolist(), strict=True))] + [None] * (len(sizes) - 1)
             kind = pa.list_(pa.struct([("shingle", pa.int64()), ("times", pa.int64())]))
