@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lethe.llm.chunks import ChunkedEncoder
-from lethe.llm.frames import keyed_text, pieces
+from lethe.llm.frames import held, keyed_text, pieces
 
 # The published split pattern of the rank files, with white space as Unicode defines it.
 SPLIT_PATTERN = (
@@ -74,7 +73,6 @@ def model_proto(tokens: list[bytes]) -> bytes:
     return unknown + b"".join(normal) + _field(2, trainer) + _field(3, identity)
 
 
-@lru_cache(2)
 def _encoder(tokens: tuple[bytes, ...], pattern: str) -> ChunkedEncoder:
     import regex
     import sentencepiece
@@ -120,7 +118,7 @@ def encode_documents(
     tokens = tuple(read_ranks(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokens, pattern)
+        encode = held((tokens, pattern), lambda: _encoder(tokens, pattern))
         for batch in batches:
             for piece in pieces(batch):
                 ids = encode(piece.column("text").to_pylist())

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import gc
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +16,30 @@ from pyspark.sql import functions as F
 PIECE_BYTES = 1 << 20
 
 
+# What this Python worker holds for its next tasks: at most one object.
+_held: dict[Hashable, Any] = {}
+
+
+def held(key: Hashable, make: Callable[[], Any]) -> Any:
+    """The object that ``make`` gives, made once for each Python worker and ``key``.
+
+    A worker runs tasks of many operators one after another and holds one such
+    object at a time, so that their sizes never add up.
+    """
+    if key not in _held:
+        let_go()
+        _held[key] = make()
+    return _held[key]
+
+
+def let_go() -> None:
+    """Free what earlier tasks of other operators left in this Python worker."""
+    if _held:
+        _held.clear()
+        gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def keyed_text(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The two columns an operator reads, under fixed names; other columns,
     whatever they are called, never reach the operator. NULL text reads as empty."""

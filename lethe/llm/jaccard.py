@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lethe.llm.components import components
-from lethe.llm.frames import keyed_text, pieces
+from lethe.llm.frames import keyed_text, let_go, pieces
 from lethe.llm.words import mix, shingle_names, words_of
 from lethe.operators.sizing import broadcast_if_small, materialize
 
@@ -154,6 +154,7 @@ def _linked_in_blocks(shared: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = placed.select("id", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
     def compare(rows: pa.Table) -> pa.Table:
+        let_go()
         ids = rows.column("id").to_numpy()
         links = _links_among(shingle_sets(rows.column("text").to_pylist()))
         a, b, left = [], [], np.ones(len(ids), bool)
@@ -176,6 +177,7 @@ def _summaries(source: DataFrame) -> DataFrame:
     """Size and name of each row's shingle set, and the shingles common in its batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             sizes, names, held = [], [], []
             for piece in pieces(batch):
@@ -209,6 +211,7 @@ def _shared_segments(texts: DataFrame, common: np.ndarray, times: np.ndarray, pa
     """``(segment, id)`` for every offered segment that two texts or more offer."""
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             ids, names = batch.column("id").to_numpy(), []
             for piece in pieces(batch):

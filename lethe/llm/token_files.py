@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import io
 import json
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lethe.llm.chunks import ChunkedEncoder
-from lethe.llm.frames import keyed_text, pieces, store_at
+from lethe.llm.frames import held, keyed_text, pieces, store_at
 from lethe.llm.words import mix
 
 # A NULL key is stored and found as this one.
@@ -104,11 +104,11 @@ class TokenFiles:
             return cls(location, tuple(Shard(**x) for x in json.loads(f.read())))
 
 
-@lru_cache(2)
 def _encoder(tokenizer_json: str) -> tuple[ChunkedEncoder, int]:
     """Encoder of packed ids and their width in bytes, from a tokenizer's definition."""
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
     size = tokenizer.get_vocab_size(with_added_tokens=True)
@@ -120,10 +120,10 @@ def _encoder(tokenizer_json: str) -> tuple[ChunkedEncoder, int]:
         return [np.array(tokenizer.encode(text, add_special_tokens=False).ids, f"<u{width}").tobytes() for text in texts]
 
     def encode_chunks(chunks: list[str]) -> list[bytes]:
-        # A few hundred in one call: a token that starts with a blank starts a chunk.
-        out = []
-        for i in range(0, len(chunks), 200):
-            ids = np.array(tokenizer.encode("".join(chunks[i : i + 200]), add_special_tokens=False).ids, f"<u{width}")
+        # A few hundred in one text: a token that starts with a blank starts a chunk.
+        out, joined = [], ["".join(chunks[i : i + 200]) for i in range(0, len(chunks), 200)]
+        for encoded in tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+            ids = np.array(encoded.ids, f"<u{width}")
             at, packed = [*(np.flatnonzero(opens[ids]) * width).tolist(), len(ids) * width], ids.tobytes()
             out += [packed[a:b] for a, b in zip(at, at[1:], strict=False)]
         return out
@@ -149,7 +149,7 @@ def write_token_files(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = store_at(location)
-        encode, width = _encoder(definition)
+        encode, width = held(definition, lambda: _encoder(definition))
         end = int(end_id).to_bytes(width, "little")
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
         keys, lengths, out = [], [], None
@@ -244,7 +244,8 @@ def read_token_files(files: TokenFiles, keys: DataFrame, id_col: str = "doc_id")
 
     asked = keys.select(F.col(f"`{id_col}`").cast("bigint").alias("id")).distinct()
     placed = asked.mapInArrow(place, "id bigint, shard bigint")
+    # The rows are few and small, but each stands for a whole document: an explicit count keeps them apart.
     return (
-        placed.repartition("shard").sortWithinPartitions("shard", "id")
+        placed.repartition(max(1, len(shards)), "shard").sortWithinPartitions("shard", "id")
         .mapInArrow(read, f"`{id_col}` bigint, start bigint, n_tokens bigint, token_ids binary")
     )
