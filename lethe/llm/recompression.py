@@ -19,6 +19,7 @@ from lethe.llm.words import Words, mix, powers
 
 ROUNDS = 5
 _A, _B = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
+_SECOND_BASE = 0xE7037ED1A0B428DB
 _SIDES = mix(np.arange(ROUNDS, dtype=np.uint64))
 
 
@@ -62,9 +63,11 @@ def levels(names: np.ndarray, text: np.ndarray) -> list[Level]:
     return out
 
 
-def span_names(names: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Names of the word sequences ``[low, high)``."""
-    up, down = powers(1 << max(20, len(names).bit_length()))
+def span_names(names: np.ndarray, low: np.ndarray, high: np.ndarray, second: bool = False) -> np.ndarray:
+    """Names of the word sequences ``[low, high)``, or with ``second`` other, independent ones."""
+    size = 1 << max(20, len(names).bit_length())
+    up, down = powers(size, _SECOND_BASE) if second else powers(size)
+    names = mix(names ^ _B) if second else names
     sums = np.zeros(len(names) + 1, np.uint64)
     np.cumsum(names * up[: len(names)], out=sums[1:])
     return mix((sums[high] - sums[low]) * down[low] + (high - low).astype(np.uint64))

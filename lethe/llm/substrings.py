@@ -2,9 +2,9 @@
 
 Recompression names every passage by symbols that equal passages share. A few
 anchors for each document are enough to tell which passages occur elsewhere;
-only there is every window of ``window`` words named and looked up. Names have 64
-bits: the chance that any of n windows under suspicion is mistaken for another is
-about n * n / 2**65.
+only there is every window of ``window`` words named and looked up. A window has two
+independent names of 64 bits, and both must agree: the chance that any of n windows
+under suspicion is mistaken for another is about n * n / 2**129.
 """
 
 from __future__ import annotations
@@ -24,18 +24,21 @@ from lethe.operators.sizing import materialize
 WINDOW_WORDS = 50
 
 
-def _owned(ids: pa.Array, text: np.ndarray, names: np.ndarray) -> pa.RecordBatch:
-    """Distinct ``(name, id)`` rows for names found in texts of the given ids."""
-    order = np.lexsort((names, text))
-    text, names = text[order], names[order]
-    new = np.append(True, (text[1:] != text[:-1]) | (names[1:] != names[:-1])) if len(text) else np.zeros(0, bool)
-    return pa.RecordBatch.from_arrays([pa.array(names[new].view(np.int64)), ids.take(pa.array(text[new]))], ["name", "id"])
+def _owned(ids: pa.Array, text: np.ndarray, **names: np.ndarray) -> pa.RecordBatch:
+    """Distinct rows of ``names`` and ``id`` for names found in texts of the given ids."""
+    order = np.lexsort((*names.values(), text))
+    text, own = text[order], [n[order] for n in names.values()]
+    new = np.ones(len(text), bool)
+    new[1:] = np.any([x[1:] != x[:-1] for x in (text, *own)], axis=0)
+    columns = [pa.array(n[new].view(np.int64)) for n in own]
+    return pa.RecordBatch.from_arrays([*columns, ids.take(pa.array(text[new]))], [*names, "id"])
 
 
 def _in_earlier(found: DataFrame) -> DataFrame:
-    """Rows of ``(name, id)`` whose name a row with another id has; ``first`` is the smallest."""
-    shared = found.groupBy("name").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    return found.join(shared.select("name", "first"), "name")
+    """Rows whose names a row with another id has; ``first`` is the smallest."""
+    names = [c for c in found.columns if c != "id"]
+    shared = found.groupBy(names).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return found.join(shared.select(*names, "first"), names)
 
 
 def remove_repeats(
@@ -55,31 +58,36 @@ def remove_repeats(
         for batch in batches:
             for piece in pieces(batch):
                 found = windows_of(words_of(piece.column("text").to_pylist()), window)
-                yield _owned(piece.column("id"), found.text, found.anchor)
+                yield _owned(piece.column("id"), found.text, name=found.anchor)
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
-                found = windows_of(words_of(piece.column("text").to_pylist()), window)
+                words = words_of(piece.column("text").to_pylist())
+                found = windows_of(words, window)
                 at = np.searchsorted(found.text, np.arange(len(piece) + 1))
                 shared = np.zeros(len(found.text), bool)
                 for i, names in enumerate(piece.column("names")):
                     own = names.values.to_numpy().view(np.uint64)
                     shared[at[i] : at[i + 1]] = np.isin(found.anchor[at[i] : at[i + 1]], own)
-                yield _owned(piece.column("id"), found.text[shared], found.name[shared])
+                start = found.start[shared]
+                second = span_names(words.names, start, start + window, second=True)
+                yield _owned(piece.column("id"), found.text[shared], name=found.name[shared], second=second)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
                 words = words_of(piece.column("text").to_pylist())
                 kept, removed = [], []
-                for i, names in enumerate(piece.column("names")):
+                for i, known in enumerate(zip(piece.column("names"), piece.column("seconds"), strict=True)):
                     a, b = int(words.at[i]), int(words.at[i + 1])
                     stays = np.ones(b - a, bool)
-                    if names.is_valid and b - a >= window:
+                    if known[0].is_valid and b - a >= window:
                         start = np.arange(b - a - window + 1)
-                        found = span_names(words.names[a:b], start, start + window)
-                        repeats = np.isin(found, names.values.to_numpy().view(np.uint64))
+                        repeats = np.ones(len(start), bool)
+                        for second, names in enumerate(known):
+                            found = span_names(words.names[a:b], start, start + window, second=bool(second))
+                            repeats &= np.isin(found, names.values.to_numpy().view(np.uint64))
                         edges = np.zeros(b - a + 1, np.int64)
                         np.add.at(edges, start[repeats], 1)
                         np.add.at(edges, start[repeats] + window, -1)
@@ -94,11 +102,12 @@ def remove_repeats(
                 )
 
     known = source.where("id is not null")
-    names = "name bigint, id bigint"
-    shared = _in_earlier(materialize(known.mapInArrow(anchors, names)))
+    shared = _in_earlier(materialize(known.mapInArrow(anchors, "name bigint, id bigint")))
     shared = shared.groupBy("id").agg(F.collect_set("name").alias("names"))
-    windows = materialize(known.join(shared, "id").select("id", "text", "names").mapInArrow(suspects, names))
-    repeats = _in_earlier(windows).where("id > first").groupBy("id").agg(F.collect_set("name").alias("names"))
-    return source.join(repeats, "id", "left").select("id", "text", "names").mapInArrow(
+    windows = materialize(known.join(shared, "id").select("id", "text", "names").mapInArrow(suspects, "name bigint, second bigint, id bigint"))
+    repeats = _in_earlier(windows).where("id > first").groupBy("id").agg(
+        F.collect_set("name").alias("names"), F.collect_set("second").alias("seconds")
+    )
+    return source.join(repeats, "id", "left").select("id", "text", "names", "seconds").mapInArrow(
         cut, f"`{id_col}` bigint, n_words bigint, n_removed bigint, kept string"
     )
