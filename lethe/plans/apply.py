@@ -29,28 +29,36 @@ from lethe.plans.run import FAMILIES, REPORT_TARGETS, RetentionRun
 from lethe.sources.sinks import BalanceError, apply_purge, write_manifest
 from lethe.sources.tables import FACT_SPECS, FACTS, declared_schema
 
+# Column that tells expired rows from those that stay.
+EXPIRED = "_expired"
+
 
 def _at(out_dir: str, name: str) -> str:
     return posixpath.join(out_dir.rstrip("/"), name)
 
 
 def write_survivors(run: RetentionRun, table: str, out_dir: str, resume: bool = False) -> dict:
-    """Write one table's survivors and return its row balance.
+    """Write one table's survivors of a run and return its row balance; see :func:`write_kept`."""
+    marked = with_expiry_flag(run.tables[table], FACTS[table], run.retention, EXPIRED)
+    return write_kept(marked, table, out_dir, resume)
+
+
+def write_kept(marked: DataFrame, table: str, out_dir: str, resume: bool = False) -> dict:
+    """Write the rows of ``marked`` whose column ``_expired`` is false, without that column,
+    and return the balance.
 
     Rows in and expired rows are counted by the pass that writes, and checked against
     the written table read back; a table whose balance does not hold raises
     :class:`BalanceError`. With ``resume``, a table an earlier attempt committed is
     kept, so its input is counted again for the same check.
     """
-    expired = "_expired"
-    marked = with_expiry_flag(run.tables[table], FACTS[table], run.retention, expired)
-    totals = F.count(F.lit(1)).alias("rows_in"), F.count_if(expired).alias("expired")
+    totals = F.count(F.lit(1)).alias("rows_in"), F.count_if(EXPIRED).alias("expired")
     if resume:
         counts = marked.agg(*totals).first().asDict()
     else:
         seen = Observation()
         marked = marked.observe(seen, *totals)
-    written = apply_purge(marked.where(~F.col(expired)).drop(expired), _at(out_dir, table), resume=resume)
+    written = apply_purge(marked.where(~F.col(EXPIRED)).drop(EXPIRED), _at(out_dir, table), resume=resume)
     kept = written.count()
     if not resume:
         counts = seen.get

@@ -17,9 +17,10 @@ from lethe.functions.time import as_instant
 from lethe.operators.expiry import can_expire
 from lethe.operators.files import DEFAULT_VOICEMAIL_ROOT, match_files, regular_files
 from lethe.operators.sizing import join_side
+from lethe.plans.apply import EXPIRED, write_kept
 from lethe.plans.jobs import file_paths_of
 from lethe.plans.run import union_all
-from lethe.sources.sinks import apply_purge, write_manifest
+from lethe.sources.sinks import write_manifest
 from lethe.sources.tables import FACT_SPECS, MESSAGES, TENANT_KEY
 
 
@@ -41,14 +42,18 @@ def _message_files(messages: DataFrame, mailboxes: DataFrame, files: DataFrame,
 
 
 def purge_lost_tenants(
-    tables: dict, out_dir: str, days: int = 90, as_of: datetime | str | None = None, root: str = DEFAULT_VOICEMAIL_ROOT
+    tables: dict, out_dir: str, days: int = 90, as_of: datetime | str | None = None, root: str = DEFAULT_VOICEMAIL_ROOT,
+    resume: bool = False,
 ) -> DataFrame:
     """Remove rows at least ``days`` days old whose tenant key no tenant row has:
     ``domain_uuid``, ``rows``, ``files``, ``bytes`` for each such key.
 
     ``out_dir/manifest`` lists the files to remove and is written first; each
     table's other rows follow at ``out_dir/<table>``. Rows without a tenant key or
-    a time stay. Files go even if rows that stay name them.
+    a time stay. Files go even if rows that stay name them. A table whose rows in are not
+    those removed and those written raises ``BalanceError``. After a stop, the same call
+    with ``resume`` keeps what was written completely and writes the rest; give it the
+    ``as_of`` of the first call.
     """
     as_of = as_instant(as_of)
     known = join_side(tables["v_domains"].select(F.col(TENANT_KEY).alias("_known")).distinct())
@@ -62,14 +67,14 @@ def purge_lost_tenants(
     by_path = files.withColumn("path", join_path(F.col("dir"), F.col("name"))).join(named, "path")
     by_message = _message_files(lost(MESSAGES), tables["v_voicemails"], files, root)
     manifest = write_manifest(
-        by_path.select(by_message.columns).unionByName(by_message).distinct(), posixpath.join(out_dir, "manifest")
+        by_path.select(by_message.columns).unionByName(by_message).distinct(), posixpath.join(out_dir, "manifest"), resume
     )
 
     counted = union_all([lost(s).select(TENANT_KEY) for s in FACT_SPECS]).groupBy(TENANT_KEY).agg(F.count("*").alias("rows"))
     for spec in FACT_SPECS:
         gone = can_expire(spec, as_of, days) & F.col(TENANT_KEY).isNotNull() & F.col("_known").isNull()
         marked = tables[spec.table].join(known, F.col(TENANT_KEY) == F.col("_known"), "left")
-        apply_purge(marked.where(~F.coalesce(gone, F.lit(False))).drop("_known"), posixpath.join(out_dir, spec.table))
+        write_kept(marked.withColumn(EXPIRED, F.coalesce(gone, F.lit(False))).drop("_known"), spec.table, out_dir, resume)
     freed = manifest.groupBy(TENANT_KEY).agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
     return counted.join(freed, TENANT_KEY, "left").select(
         TENANT_KEY, "rows", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("files", "bytes"))

@@ -3,10 +3,12 @@ and its messages' files go from any tenant folder."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from lethe import runs
 from lethe.operators.expiry import Retention
+from lethe.plans import lost_tenants
 from lethe.plans.lost_tenants import purge_lost_tenants
 from lethe.plans.run import RetentionRun
 from lethe.reference_sql import reference_sql
@@ -35,3 +37,27 @@ def test_deleted_tenants_lose_old_rows_and_files(spark, tmp_path):
         kept = spark.read.parquet(str(tmp_path / spec.table))
         assert kept.columns == tables[spec.table].columns
         assert kept.exceptAll(run.survivors(spec.table)).isEmpty() and run.survivors(spec.table).exceptAll(kept).isEmpty()
+
+
+def test_a_stopped_purge_goes_on_where_it_was(spark, tmp_path):
+    tables = load_tables(spark, data_dir("sf0.001"))
+    some = tables["v_domains"].where("domain_uuid is not null").orderBy("domain_uuid").limit(2)
+    left = {**tables, "v_domains": tables["v_domains"].join(some, "domain_uuid", "left_anti")}
+    whole = sorted(map(tuple, purge_lost_tenants(left, str(tmp_path / "whole"), 90, runs.AS_OF).collect()))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    out = tmp_path / "stopped"
+    with pytest.MonkeyPatch.context() as patch:
+        written = lost_tenants.write_kept
+        patch.setattr(lost_tenants, "write_kept", lambda m, table, *a: stop() if table == FACT_SPECS[2].table else written(m, table, *a))
+        with pytest.raises(RuntimeError, match="stopped"):
+            purge_lost_tenants(left, str(out), 90, runs.AS_OF)
+    first = {f: f.stat().st_mtime_ns for f in out.rglob("*.parquet")}
+    got = purge_lost_tenants(left, str(out), 90, runs.AS_OF, resume=True)
+    assert sorted(map(tuple, got.collect())) == whole and first
+    assert all(f.stat().st_mtime_ns == time for f, time in first.items())
+    for spec in FACT_SPECS:
+        a, b = (spark.read.parquet(str(tmp_path / x / spec.table)) for x in ("whole", "stopped"))
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
