@@ -36,10 +36,12 @@ def _listed(spans: Column, kinds: list[str]) -> Column:
 
 def _spans_summary(found: DataFrame, kinds: list[str], base: int) -> DataFrame:
     """Counts of the first ``base`` kinds, the digest of their spans, and all spans."""
-    counts = [
-        F.size(F.filter("spans", lambda s, n=n: s["kind"] == n)).cast("bigint").alias(f"n_{kind}")
-        for n, kind in enumerate(kinds[:base])
-    ]
+
+    def count(n: int) -> Column:
+        # The lambda takes the span alone: Spark would fill a second parameter with its place.
+        return F.size(F.filter("spans", lambda s: s["kind"] == n)).cast("bigint")
+
+    counts = [count(n).alias(f"n_{kind}") for n, kind in enumerate(kinds[:base])]
     own = F.filter("spans", lambda s: s["kind"] < base)
     return found.select(
         "doc_id", *counts, F.sha2(_listed(own, kinds), 256).alias("base_sha256"), _listed(F.col("spans"), kinds).alias("spans")
