@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -70,3 +71,22 @@ def test_empty_tables_pass_every_stage(spark, folder):
         assert docs.count() == 0
     if os.path.exists(os.environ.get("TOKENIZER_DIR", "")):
         assert corpus_pipeline.encode(spark, docs, folder).count() == 0
+
+
+def test_stages_hand_texts_to_python_a_few_megabytes_at_a_time(spark, folder):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(batch)], "bytes": [batch.nbytes]})
+
+    rows = spark.range(3000, numPartitions=1).selectExpr("id doc_id", "concat(id, repeat(' word', 2000)) text")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, frame(spark, [(1, "x")]), folder)
+    found = rows.mapInArrow(sizes, "n bigint, bytes bigint").collect()
+    assert kept.count() == 1 and sum(r.n for r in found) == 3000
+    assert max(r.bytes for r in found) < 5 << 20
+
+
+def test_a_batch_size_of_the_session_is_kept(spark, folder):
+    session = spark.newSession()
+    session.conf.set(corpus_pipeline.BATCH_SETTING, "1m")
+    corpus_pipeline.drop_benchmark_leaks(session, frame(session, [(1, "x")]), folder)
+    assert session.conf.get(corpus_pipeline.BATCH_SETTING) == "1m"
